@@ -102,13 +102,9 @@ def percent_rank_by_histogram(
     # first; ascending with NULL last puts NULL in a bucket above all values.
     if descending:
         keyed = df.withColumn(key, -F.col(value))
-        bucket = log_bucket
     else:
         keyed = df.withColumn(key, F.col(value))
 
-        def bucket(c: Column) -> Column:
-            return F.when(c.isNull(), F.lit(-NULL_BUCKET)).otherwise(log_bucket(c))
-
     hist = keyed.groupBy(*group_cols, key).agg(F.count(F.lit(1)).alias("_count"))
     if not descending:
         # NULL must sort after all values inside its own bucket as well.
@@ -119,7 +115,7 @@ def percent_rank_by_histogram(
             out="_before",
         ).drop("_null_key")
     else:
-        ranked = running_total_before(hist, [key], "_count", group_cols, [bucket], out="_before")
+        ranked = running_total_before(hist, [key], "_count", group_cols, [log_bucket], out="_before")
     if group_cols:
         sizes = hist.groupBy(*group_cols).agg(F.sum("_count").alias("_n"))
         ranked = _null_safe_join(ranked, sizes, group_cols)
@@ -145,12 +141,11 @@ def tier_letter(pr: Column, cuts: Sequence[tuple[str, float]] = TIER_CUTS, other
     return expr.otherwise(otherwise) if expr is not None else F.lit(otherwise)
 
 
-def value_tiers(df: DataFrame, key: str, value: str, cuts: Sequence[tuple[str, float]] = TIER_CUTS) -> DataFrame:
-    """Percent rank (ascending, among non-NULL values) and tier letter per row.
-
-    Rows with a NULL value get rank 0 and so the lowest tier.
-    """
-    valued = df.filter(F.col(value).isNotNull())
-    ranked = percent_rank_by_histogram(valued, value, (), descending=False, out="pr").select(key, "pr")
-    out = df.join(ranked, key, "left").withColumn("pr", F.coalesce(F.col("pr"), F.lit(0.0)))
-    return out.withColumn("customer_value_tier", tier_letter(F.col("pr"), cuts))
+def value_tiers(
+    df: DataFrame, value: str, cuts: Sequence[tuple[str, float]] = TIER_CUTS, tier: str = "customer_value_tier"
+) -> DataFrame:
+    """Add the ascending percent rank ``pr`` among non-NULL values and the
+    tier letter.  Rows with a NULL value get rank 0 and so the lowest tier."""
+    valued = percent_rank_by_histogram(df.filter(F.col(value).isNotNull()), value, (), descending=False, out="pr")
+    unvalued = df.filter(F.col(value).isNull()).withColumn("pr", F.lit(0.0))
+    return valued.unionByName(unvalued).withColumn(tier, tier_letter(F.col("pr"), cuts))

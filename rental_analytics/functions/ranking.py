@@ -70,15 +70,14 @@ def running_total_before(
         )
         return df.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)))
     first, rest = buckets[0], list(buckets[1:])
-    level = f"_bucket{len(buckets)}"
+    depth = len(buckets)
+    level, offset, inside, total = (f"_bucket{depth}", f"_offset{depth}", f"_inside{depth}", f"_weight{depth}")
     tagged = df.withColumn(level, first(F.col(order_cols[0])))
-    totals = tagged.groupBy(*group_cols, level).agg(F.sum(weight).alias("_bucket_weight"))
-    offsets = running_total_before(totals, [level], "_bucket_weight", group_cols, rest, out="_offset").drop(
-        "_bucket_weight"
-    )
-    inner = running_total_before(tagged, order_cols, weight, group_cols + [level], (), out="_inside")
+    totals = tagged.groupBy(*group_cols, level).agg(F.sum(weight).alias(total))
+    offsets = running_total_before(totals, [level], total, group_cols, rest, out=offset).drop(total)
+    inner = running_total_before(tagged, order_cols, weight, group_cols + [level], (), out=inside)
     joined = _null_safe_join(inner, offsets, group_cols + [level])
-    return joined.withColumn(out, F.col("_offset") + F.col("_inside")).drop("_offset", "_inside", level)
+    return joined.withColumn(out, F.col(offset) + F.col(inside)).drop(offset, inside, level)
 
 
 def percent_rank_by_histogram(

@@ -187,3 +187,27 @@ def favourite_actors_job(spark: SparkSession, path: str) -> DataFrame:
 def favourite_categories_job(spark: SparkSession, path: str) -> DataFrame:
     """The three categories of most of each customer's rentals."""
     return favourite_categories(load_tables(spark, path))
+
+
+def lifecycle_as_text(df: DataFrame) -> DataFrame:
+    """Lifecycle rows with each array column written as ``{a,"b c"}`` text,
+    the form of a declared table whose array columns are text."""
+    from rental_analytics.functions.text import array_text
+    from rental_analytics.model import LIFECYCLE_TEXT_SCHEMA
+
+    cols = []
+    for f in LIFECYCLE_TEXT_SCHEMA.fields:
+        source = dict((x.name, x.dataType) for x in df.schema.fields)[f.name]
+        value = array_text(f.name) if source.typeName() == "array" else F.col(f.name)
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def insert_select_job(spark: SparkSession, path: str) -> DataFrame:
+    """Insert the lifecycle rows into an empty declared table with text
+    array columns; returns the table afterwards."""
+    from rental_analytics.model import LIFECYCLE_TEXT_SCHEMA
+
+    table = work_path(spark, "customer_lifecycle_text")
+    rows = lifecycle_as_text(customer_lifecycle(load_tables(spark, path)))
+    return insert_into(rows, table, LIFECYCLE_TEXT_SCHEMA, ["customer_id"])

@@ -1 +1,2 @@
-"""functions"""
+"""Column-level helpers: histogram ranks and tiers, text aggregates and
+array text forms."""

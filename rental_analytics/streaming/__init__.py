@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over the rental feed."""

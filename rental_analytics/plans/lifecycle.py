@@ -79,12 +79,13 @@ def lifecycle_features(t: Tables, rental: DataFrame | None = None, days: int = E
 
     ``rental`` restricts the work to some current rentals (for instance the
     whole history of changed customers)."""
-    detail_rental = (
-        rental.select("rental_id", "rental_date", "inventory_id", "customer_id") if rental is not None else None
-    )
-    detail = rental_detail(t, detail_rental)
+    # One reduction of the feed serves the detail and both favourites lists,
+    # so its shuffle is computed once and reused.
+    if rental is None:
+        rental = rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id"])
+    detail = rental_detail(t, rental.select("rental_id", "rental_date", "inventory_id", "customer_id"))
     profile = activity.activity_profile(detail, days=days)
-    fav_rental = rental.select("rental_id", "customer_id", "inventory_id") if rental is not None else None
+    fav_rental = rental.select("rental_id", "customer_id", "inventory_id")
     return profile, favourite_actors(t, top_n, fav_rental), favourite_categories(t, top_n, fav_rental)
 
 

@@ -27,11 +27,13 @@ def latest_versions(df: DataFrame, key: str, version: str = "last_update") -> Da
     Rows equal in key and version must be identical, which makes the choice
     unique and the result independent of input order and repeats.
     """
+    # One max_by per column rather than one over a struct: with fixed-width
+    # columns every buffer stays fixed-width, so Spark plans a hash aggregate
+    # with map-side combining instead of a sort aggregate.  All columns come
+    # from the same row because the chosen version's copies are identical.
     rest = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(F.struct(*rest), F.col(version)).alias("_row"))
-        .select(key, *[F.col(f"_row.{c}").alias(c) for c in rest])
+    return df.groupBy(key).agg(
+        *[(F.max(c) if c == version else F.max_by(c, F.col(version))).alias(c) for c in rest]
     )
 
 

@@ -54,14 +54,27 @@ def read_mark(previous: DataFrame | None):
 def changed_customers(rental: DataFrame, mark) -> DataFrame:
     """Distinct customer ids with a current rental strictly after ``mark``.
 
-    The mark is a literal, so the filter reaches the scan.  A NULL mark
-    selects nothing."""
+    ``rental`` holds current rentals.  The mark is a literal, so the filter
+    reaches the scan.  A NULL mark selects nothing."""
     if mark is None:
         return rental.sparkSession.createDataFrame([], "customer_id bigint")
     mark_lit = F.lit(mark).cast("timestamp_ntz")
     return rental.filter(F.col("rental_date") > mark_lit).select(KEY).distinct()
 
 
+def current_rentals_after(t: Tables, mark, columns) -> DataFrame:
+    """Current rentals dated after ``mark``, reducing only the rentals that
+    have some version after it: the current version of such a rental is one
+    of its versions, so nothing is missed, and the date filter reaches the
+    Parquet scan instead of the whole feed being reduced."""
+    mark_lit = F.lit(mark).cast("timestamp_ntz")
+    if t.overrides.get("current_rental") is not None:
+        return rentals(t, columns).filter(F.col("rental_date") > mark_lit)
+    recent_ids = t.rental.filter(F.col("rental_date") > mark_lit).select("rental_id").distinct()
+    versions = t.rental.join(recent_ids, "rental_id", "left_semi")
+    return rentals(t.replace(rental=versions), columns).filter(F.col("rental_date") > mark_lit)
+
+
 def changed_customers_by_arrival(t: Tables, loaded_until) -> DataFrame:
     """Customers touched by anything recorded after ``loaded_until``: rental
     rows updated since (late rentals, returns), and payments made since, by
@@ -88,8 +101,18 @@ def replace_rows(previous: DataFrame, rebuilt: DataFrame, key: str = KEY) -> Dat
 
 
 def changed_history(t: Tables, changed: DataFrame) -> DataFrame:
-    """All current rentals of the changed customers."""
-    return rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id"]).join(changed.select(KEY), KEY, "left_semi")
+    """All current rentals of the changed customers.
+
+    Only the versions of rentals that name a changed customer are reduced,
+    not the whole feed; a rental whose current version names a changed
+    customer is among them."""
+    cols = ["rental_id", "rental_date", "inventory_id", "customer_id"]
+    ids = changed.select(KEY).distinct()
+    if t.overrides.get("current_rental") is not None:
+        return rentals(t, cols).join(ids, KEY, "left_semi")
+    touched = t.rental.join(ids, KEY, "left_semi").select("rental_id").distinct()
+    versions = t.rental.join(touched, "rental_id", "left_semi")
+    return rentals(t.replace(rental=versions), cols).join(ids, KEY, "left_semi")
 
 
 def rebuild_customers(t: Tables, changed: DataFrame, tier_among_changed: bool = True):
@@ -141,8 +164,8 @@ def refresh(t: Tables, previous: DataFrame | None, tier_scope: str = "all",
     mark = read_mark(previous)
     if previous is None or mark is None:
         return customer_lifecycle(t, incremental=True)
-    current = rentals(t, ["rental_id", "rental_date", "customer_id"])
-    changed = changed_customers(current, mark)
+    recent = current_rentals_after(t, mark, ["rental_id", "rental_date", "customer_id"])
+    changed = changed_customers(recent, mark)
     if tier_scope == "batch":
         rebuilt, _ = rebuild_customers(t, changed, tier_among_changed=True)
         return replace_rows(previous, rebuilt)

@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, SCHEMAS
 from rental_analytics.plans import incremental as inc
-from rental_analytics.sources.feeds import current_rentals
 from rental_analytics.sources.ingest import merge_rental_feed
 from rental_analytics.sources.storage import path_exists, read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables
@@ -96,8 +95,7 @@ def start_lifecycle_stream(
         feed = session.read.schema(SCHEMAS["rental"]).parquet(
             *[f"{history}/{version_name(n)}" for n in stored if n <= number]
         )
-        current = current_rentals(feed)
-        state = t.replace(rental=feed, current_rental=current)
+        state = t.replace(rental=feed)
         previous = read_snapshot(session, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1) if number > 1 else None
         batch_customers = session.read.schema(SCHEMAS["rental"]).parquet(target).select("customer_id").distinct()
         rows = inc.refresh(state, previous, "all", extra_changed=batch_customers)

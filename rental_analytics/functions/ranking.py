@@ -51,9 +51,11 @@ def running_total_before(
     group_cols: Sequence[str] = (),
     buckets: Sequence[Callable[[Column], Column]] = (),
     out: str = "before",
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over rows of the same group that sort
-    strictly before this row by ``order_cols`` (ascending, NULLs first).
+    strictly before this row by ``order_cols`` (ascending, NULLs first), and,
+    with ``total_out``, the group's whole sum of ``weight``.
 
     Rows must be unique in (group_cols, order_cols).  ``buckets`` lists bucket
     functions from fine to coarse: the first maps the first order column to a
@@ -68,13 +70,16 @@ def running_total_before(
             .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        return df.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)))
+        out_df = df.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)))
+        if total_out:
+            out_df = out_df.withColumn(total_out, F.sum(weight).over(Window.partitionBy(*group_cols)))
+        return out_df
     first, rest = buckets[0], list(buckets[1:])
     depth = len(buckets)
     level, offset, inside, total = (f"_bucket{depth}", f"_offset{depth}", f"_inside{depth}", f"_weight{depth}")
     tagged = df.withColumn(level, first(F.col(order_cols[0])))
     totals = tagged.groupBy(*group_cols, level).agg(F.sum(weight).alias(total))
-    offsets = running_total_before(totals, [level], total, group_cols, rest, out=offset).drop(total)
+    offsets = running_total_before(totals, [level], total, group_cols, rest, out=offset, total_out=total_out).drop(total)
     inner = running_total_before(tagged, order_cols, weight, group_cols + [level], (), out=inside)
     joined = _null_safe_join(inner, offsets, group_cols + [level])
     return joined.withColumn(out, F.col(offset) + F.col(inside)).drop(offset, inside, level)
@@ -111,15 +116,10 @@ def percent_rank_by_histogram(
         ranked = running_total_before(
             hist, ["_null_key", key], "_count", group_cols,
             [lambda _c: F.when(F.col("_null_key"), F.lit(-NULL_BUCKET)).otherwise(log_bucket(F.col(key)))],
-            out="_before",
+            out="_before", total_out="_n",
         ).drop("_null_key")
     else:
-        ranked = running_total_before(hist, [key], "_count", group_cols, [log_bucket], out="_before")
-    if group_cols:
-        sizes = hist.groupBy(*group_cols).agg(F.sum("_count").alias("_n"))
-        ranked = _null_safe_join(ranked, sizes, group_cols)
-    else:
-        ranked = ranked.withColumn("_n", hist.select(F.sum("_count")).scalar())
+        ranked = running_total_before(hist, [key], "_count", group_cols, [log_bucket], out="_before", total_out="_n")
     ranked = ranked.withColumn(
         out,
         F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.col("_before").cast("double") / (F.col("_n") - 1)),

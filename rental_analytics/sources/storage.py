@@ -139,10 +139,12 @@ def insert_into(df: DataFrame, table: str, schema: T.StructType, key: Sequence[s
     cast_to(df, schema).write.mode("errorifexists").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
     repeated = staged.groupBy(*key).count().filter(F.col("count") > 1)
-    existing = read_appended(spark, table, schema)
-    clashing = staged.select(*key).join(existing.select(*key), key, "left_semi")
     fs, jstaging = _fs(spark, staging)
-    if _has_rows(repeated) or _has_rows(clashing):
+    clash = False
+    if versions(spark, table):
+        existing = read_appended(spark, table, schema)
+        clash = _has_rows(staged.select(*key).join(existing.select(*key), key, "left_semi"))
+    if clash or _has_rows(repeated):
         fs.delete(jstaging, True)
         raise KeyViolation(f"insert into {table} repeats a key of {key}")
     found = versions(spark, table)

@@ -167,13 +167,15 @@ def refresh(t: Tables, previous: DataFrame | None, tier_scope: str = "all",
     recent = current_rentals_after(t, mark, ["rental_id", "rental_date", "customer_id"])
     changed = changed_customers(recent, mark)
     if tier_scope == "batch":
-        rebuilt, _ = rebuild_customers(t, changed, tier_among_changed=True)
+        # The changed ids feed several joins; write them once.
+        rebuilt, _ = rebuild_customers(t, changed.checkpoint(), tier_among_changed=True)
         return replace_rows(previous, rebuilt)
     if extra_changed is not None:
         changed = changed.unionByName(extra_changed.select(KEY))
     new_customers = t.patron.select(KEY).join(previous.select(KEY), KEY, "left_anti")
     orphans = rental_customers_without_row(t)
-    rebuild_set = changed.unionByName(new_customers).unionByName(orphans).distinct()
+    # The rebuild set (customer ids only) feeds several joins; write it once.
+    rebuild_set = changed.unionByName(new_customers).unionByName(orphans).distinct().checkpoint()
     rebuilt, profile = rebuild_customers(t, rebuild_set, tier_among_changed=False)
     kept = drop_keys(previous.join(t.patron.select(KEY), KEY, "left_semi"), rebuild_set)
     orphan_revenue = profile.join(orphans, KEY, "left_semi").select(KEY, "early")

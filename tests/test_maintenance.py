@@ -60,6 +60,7 @@ def test_defaults_fill_only_omitted_columns(spark):
 
 
 def test_updates_stamp_only_updated_rows(spark):
+    # made-up emails
     df = spark.createDataFrame([(1, "A@X.ORG ", None), (2, "b@x.org", dt.datetime(2006, 1, 1))], "customer_id long, email string, last_update timestamp_ntz")
     updates = spark.createDataFrame([(1, "a@x.org")], "customer_id long, email string")
     got = {r.customer_id: (r.email, r.last_update) for r in m.apply_updates(df, updates, ["customer_id"], "2007-01-01 00:00:00").collect()}

@@ -9,7 +9,7 @@ from rental_analytics.sources.tables import load_tables
 
 
 def _brute_force(tables, k=10):
-    """Python reference: every customer x (film, category) pair, scored."""
+    """Brute force in Python: every customer x (film, category) pair, scored."""
     films = {f["film_id"] for f in tables["film"]}
     inv = {i["inventory_id"]: i["film_id"] for i in tables["inventory"]}
     cats = {}
@@ -48,6 +48,7 @@ def test_pruned_candidates_equal_brute_force(spark):
     films = [(f, f"FILM {f:03d}") for f in range(1, 61)]
     category_of = {f: rnd.sample([1, 2, 3, 4], rnd.choice([0, 1, 1, 2])) for f, _ in films}
     tables = catalogue(films, category_of)
+    # made-up customers and emails
     tables["patron"] = [{"customer_id": c, "email": f"c{c}@example.org"} for c in range(1, 13)]
     rentals = []
     for i in range(400):

@@ -34,7 +34,7 @@ def rentals(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def payments(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per payment_id, hash partitioned on rental_id."""
+    """One row per payment_id."""
     cols = list(columns) if columns else None
     pay = unique_payments(t.payment, cols)
     return pay.select(*cols) if cols else pay
@@ -57,8 +57,8 @@ def rental_detail(t: Tables, rental: DataFrame | None = None, payment: DataFrame
     """Each current rental once per payment, or once with NULL revenue.
 
     customer_id is the rental's customer, not the payer.  Payments of missing
-    rentals drop out.  Rentals and payments are both hash partitioned on
-    rental_id by their reductions, so their join adds no shuffle.
+    rentals drop out.  The rental reduction is already hash partitioned on
+    rental_id, so only the reduced payments are shuffled for the join.
     """
     rental = rental if rental is not None else rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id"])
     payment = payment if payment is not None else payments(t, ["rental_id", "payment_id", "amount"])

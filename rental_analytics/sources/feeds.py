@@ -6,8 +6,7 @@ repeats rows identically.  Every job starts from these reductions.
 
 Both are single hash aggregates on the row key, so Spark pre-aggregates on the
 map side and shuffles each row once.  Keys are near-unique, so there is no
-skew.  Payments are clustered by ``rental_id`` so that the join of rentals to
-their payments needs no further shuffle.
+skew.
 """
 
 from __future__ import annotations
@@ -50,18 +49,11 @@ def current_rentals(rental: DataFrame, columns: Sequence[str] | None = None) ->
 def unique_payments(payment: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per payment_id.
 
-    Copies of a payment are identical, so grouping by (rental_id, payment_id)
-    is the same as grouping by payment_id, and the result stays hash
-    partitioned on rental_id for the join to rentals.  ``columns`` narrows
-    the rows before the shuffle.
+    A grouped aggregate, so copies collapse on the map side before the
+    shuffle even if one payment is delivered a great many times.  Copies are
+    identical, so any row of a group will do.  ``columns`` narrows the rows
+    before the shuffle.
     """
     cols = list(columns) if columns else list(PAYMENT_COLUMNS)
-    cols = ["rental_id", "payment_id"] + [c for c in cols if c not in ("rental_id", "payment_id")]
-    rest = cols[2:]
-    return (
-        payment.select(*cols)
-        .repartition("rental_id")
-        .groupBy("rental_id", "payment_id")
-        .agg(*[F.any_value(c).alias(c) for c in rest])
-        .select(*cols)
-    )
+    cols = ["payment_id"] + [c for c in cols if c != "payment_id"]
+    return payment.select(*cols).groupBy("payment_id").agg(*[F.any_value(c).alias(c) for c in cols[1:]])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
 from rental_analytics.plans.lifecycle import assemble, customer_lifecycle, lifecycle_features
-from rental_analytics.plans.relations import rentals
+from rental_analytics.plans.relations import rentals, rentals_where
 from rental_analytics.sources.storage import read_snapshot, write_snapshot
 from rental_analytics.sources.tables import Tables
 
@@ -67,12 +67,7 @@ def current_rentals_after(t: Tables, mark, columns) -> DataFrame:
     have some version after it: the current version of such a rental is one
     of its versions, so nothing is missed, and the date filter reaches the
     Parquet scan instead of the whole feed being reduced."""
-    mark_lit = F.lit(mark).cast("timestamp_ntz")
-    if t.overrides.get("current_rental") is not None:
-        return rentals(t, columns).filter(F.col("rental_date") > mark_lit)
-    recent_ids = t.rental.filter(F.col("rental_date") > mark_lit).select("rental_id").distinct()
-    versions = t.rental.join(recent_ids, "rental_id", "left_semi")
-    return rentals(t.replace(rental=versions), columns).filter(F.col("rental_date") > mark_lit)
+    return rentals_where(t, F.col("rental_date") > F.lit(mark).cast("timestamp_ntz"), columns)
 
 
 def changed_customers_by_arrival(t: Tables, loaded_until) -> DataFrame:

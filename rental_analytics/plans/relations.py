@@ -33,6 +33,22 @@ def rentals(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
     return current_rentals(feed)
 
 
+def rentals_where(t: Tables, condition, columns: Sequence[str]) -> DataFrame:
+    """Current rentals whose current row meets ``condition`` (a predicate on
+    rental columns that ``columns`` include).
+
+    The current row of a rental is one of its versions, so only rentals with
+    some version meeting the condition are reduced: the condition filters
+    the raw feed first, where it reaches the Parquet scan, and the versions
+    of the matching rentals are then reduced and filtered again."""
+    current = t.overrides.get("current_rental")
+    if current is not None:
+        return current.filter(condition).select(*columns)
+    matching = t.rental.filter(condition).select("rental_id").distinct()
+    versions = t.rental.join(matching, "rental_id", "left_semi")
+    return rentals(t.replace(rental=versions), columns).filter(condition)
+
+
 def payments(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per payment_id."""
     cols = list(columns) if columns else None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rental_analytics.functions.ranking import percent_rank_by_histogram
 from rental_analytics.operators.topk import top_k_per_group
-from rental_analytics.plans.relations import payments, rental_films, rentals
+from rental_analytics.plans.relations import payments, rental_films, rentals_where
 from rental_analytics.sources.tables import Tables, load_tables
 
 #: The first half of 2005, the period the top-titles report covers by default.
@@ -32,8 +32,9 @@ def top_films_by_category(t: Tables, start: str = H1_2005[0], end: str = H1_2005
     merge.  A rental with a missing copy, film or category counts under a
     NULL title and/or category.  Ties go to the smaller title, NULL last.
     """
-    current = rentals(t, ["rental_id", "rental_date", "inventory_id"])
-    in_range = current.filter((F.col("rental_date") >= _ts(start)) & (F.col("rental_date") < _ts(end)))
+    in_range = rentals_where(
+        t, (F.col("rental_date") >= _ts(start)) & (F.col("rental_date") < _ts(end)), ["rental_id", "rental_date", "inventory_id"]
+    )
     with_film = rental_films(t, in_range.select("inventory_id"))
     categories = t.film_category.select("film_id", "category_id").join(
         t.category.select("category_id", F.col("name").alias("category")), "category_id", "left"
@@ -73,8 +74,8 @@ def customer_monthly_value(t: Tables, start: str = YEAR_2005[0], end: str = YEAR
     the customer and store labels are attached, so the label joins see one
     row per customer and month.
     """
-    current = rentals(t, ["rental_id", "rental_date"]).filter(
-        (F.col("rental_date") >= _ts(start)) & (F.col("rental_date") < _ts(end))
+    current = rentals_where(
+        t, (F.col("rental_date") >= _ts(start)) & (F.col("rental_date") < _ts(end)), ["rental_id", "rental_date"]
     )
     paid = payments(t, ["rental_id", "payment_id", "customer_id", "amount"]).join(current, "rental_id")
     per_payer = paid.groupBy(F.date_format("rental_date", "yyyy-MM").alias("yearmonth"), "customer_id").agg(

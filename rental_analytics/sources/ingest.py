@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rental_analytics.model import SCHEMAS
 from rental_analytics.session import work_path
 from rental_analytics.sources.feeds import PAYMENT_COLUMNS, RENTAL_COLUMNS, current_rentals, unique_payments
-from rental_analytics.sources.storage import read_snapshot, write_snapshot
+from rental_analytics.sources.storage import list_folders, version_name, versions
 from rental_analytics.sources.tables import Tables, load_tables
 
 CLEAN = "clean"
@@ -68,19 +68,64 @@ def payment_feed_ingest_job(spark: SparkSession, path: str) -> DataFrame:
     return clean
 
 
-def merge_rental_feed(spark: SparkSession, table: str, batch: DataFrame, number: int | None = None) -> DataFrame:
-    """Merge a batch of rental feed rows into the current-state snapshot
-    table at ``table``; the latest recorded version of each rental wins.
-
-    Merging is idempotent and order-independent, so a batch delivered twice,
-    or batches in any order, give the same table.  Returns the new snapshot.
+#: Rentals per range of the current-state table: ids ``r * 2**bits`` to
+#: ``(r + 1) * 2**bits - 1`` share a folder.
+RANGE_BITS = 20
+
+
+def _range_paths(spark: SparkSession, table: str, upto: int | None = None) -> dict[int, str]:
+    """The folder holding each id range in the newest complete version that
+    wrote it (versions up to ``upto``)."""
+    latest: dict[int, str] = {}
+    for number in versions(spark, table):
+        if upto is not None and number > upto:
+            break
+        folder = f"{table.rstrip('/')}/{version_name(number)}"
+        for name in list_folders(spark, folder):
+            if name.startswith("range="):
+                latest[int(name.split("=", 1)[1])] = f"{folder}/{name}"
+    return latest
+
+
+def read_rental_state(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame | None:
+    """The current-state rental table (None before the first merge)."""
+    paths = _range_paths(spark, table, upto)
+    if not paths:
+        return None
+    return spark.read.schema(SCHEMAS["rental"]).parquet(*[paths[r] for r in sorted(paths)])
+
+
+def merge_rental_feed(
+    spark: SparkSession, table: str, batch: DataFrame, number: int | None = None, range_bits: int = RANGE_BITS
+) -> DataFrame:
+    """Merge a batch of rental feed rows into the current-state table at
+    ``table``; the latest recorded version of each rental wins.
+
+    The table is kept in ranges of rental ids.  A merge reads and rewrites
+    only the ranges the batch touches, as a new version (number ``number``,
+    a stream batch id say, or the next one); new rentals carry new ids, so an
+    hourly batch touches the newest ranges and those of a few late updates.
+    Merging is idempotent and order-independent, and an already complete
+    version is not written again.  Returns the table after the merge.
     """
-    schema = SCHEMAS["rental"]
-    rows = batch.select(*RENTAL_COLUMNS)
-    previous = read_snapshot(spark, table, schema, number - 1) if number else read_snapshot(spark, table, schema)
-    merged = current_rentals(rows if previous is None else previous.unionByName(rows))
-    written = write_snapshot(merged, table, number)
-    return spark.read.schema(schema).parquet(written)
+    if number is None:
+        found = versions(spark, table)
+        number = (found[-1] + 1) if found else 1
+    target = f"{table.rstrip('/')}/{version_name(number)}"
+    if number in versions(spark, table):
+        return read_rental_state(spark, table)
+    rows = batch.select(*RENTAL_COLUMNS).withColumn("range", F.shiftright("rental_id", range_bits))
+    # Which ranges a batch touches is file-level metadata, like partition pruning.
+    touched = sorted(r for (r,) in rows.select("range").distinct().collect())
+    previous = _range_paths(spark, table, number - 1)
+    old_paths = [previous[r] for r in touched if r in previous]
+    merged_input = rows.drop("range")
+    if old_paths:
+        old = spark.read.schema(SCHEMAS["rental"]).parquet(*old_paths)
+        merged_input = old.unionByName(merged_input)
+    merged = current_rentals(merged_input).withColumn("range", F.shiftright("rental_id", range_bits))
+    merged.write.mode("overwrite").partitionBy("range").parquet(target)
+    return read_rental_state(spark, table)
 
 
 def rental_feed_upsert_job(spark: SparkSession, path: str) -> DataFrame:

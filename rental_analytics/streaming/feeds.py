@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, SCHEMAS
 from rental_analytics.plans import incremental as inc
-from rental_analytics.sources.ingest import merge_rental_feed
+from rental_analytics.sources.ingest import merge_rental_feed, read_rental_state
 from rental_analytics.sources.storage import path_exists, read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables
 
@@ -65,7 +65,7 @@ def start_rental_state_stream(
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete current-state rental table."""
-    return read_snapshot(spark, table, SCHEMAS["rental"])
+    return read_rental_state(spark, table)
 
 
 def start_lifecycle_stream(

@@ -76,3 +76,27 @@ def test_conformance_flags_a_wrong_type(spark, scratch):
     spark.createDataFrame([(1, "x")], "category_id int, name string").withColumn("last_update", F.lit(None).cast("timestamp_ntz")).write.parquet(f"{bad}/category.parquet")
     got = {r.table_name: r.schema_ok for r in table_conformance(spark, bad).collect()}
     assert got["category"] is False and got["rental"] is True
+
+
+def test_rental_state_merges_only_touched_ranges(spark, scratch):
+    from rental_analytics.sources.ingest import merge_rental_feed, read_rental_state
+    from rental_analytics.sources.feeds import current_rentals
+    from rental_analytics.sources.storage import list_folders
+
+    def rental(i, day, returned, updated):
+        ret = dt.datetime(2005, 5, day + 1) if returned else None
+        return (i, dt.datetime(2005, 5, day), 10, 1, ret, 1, dt.datetime(2005, 5, updated))
+
+    first = [rental(i, 1 + i % 20, False, 1) for i in range(0, 64)]
+    second = [rental(i, 1 + i % 20, True, 25) for i in range(40, 64)] + [rental(i, 2, False, 26) for i in range(64, 70)]
+    late = [rental(3, 1 + 3 % 20, True, 28)]
+    frames = [spark.createDataFrame(rows, SCHEMAS["rental"]) for rows in (first, second, late)]
+    want = sorted(current_rentals(frames[0].unionByName(frames[1]).unionByName(frames[2])).collect())
+    for order in ([0, 1, 2], [2, 1, 0], [1, 0, 2, 1]):
+        table = f"{scratch}/state-{''.join(map(str, order))}"
+        for i in order:
+            merge_rental_feed(spark, table, frames[i], range_bits=4)
+        assert sorted(read_rental_state(spark, table).collect()) == want
+    table = f"{scratch}/state-012"
+    # the late update of rental 3 rewrote only the range of ids 0..15
+    assert list_folders(spark, f"{table}/v000003") == ["range=0"]

@@ -209,3 +209,31 @@ def last_day_job(spark: SparkSession, path: str) -> DataFrame:
     return rentals(load_tables(spark, path), ["rental_id", "rental_date"]).select(
         "rental_id", F.last_day("rental_date").alias("month_end")
     )
+
+
+def overdue_rentals(t: Tables, as_of) -> DataFrame:
+    """Copies out at ``as_of`` past their due date: rented at or before it,
+    not returned by then, and held longer than the film's rental duration.
+    One row per rental with its store, customer, title and whole days
+    overdue."""
+    when = F.lit(as_of).cast("timestamp_ntz")
+    out = rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date"]).filter(
+        (F.col("rental_date") <= when) & (F.col("return_date").isNull() | (F.col("return_date") > when))
+    )
+    films = t.film.select("film_id", "title", "rental_duration")
+    held = F.timestamp_diff("MICROSECOND", F.col("rental_date"), when)
+    overdue_days = F.floor(
+        (held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_DAY)
+    ).cast("int")
+    return (
+        out.join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .join(films, "film_id")
+        .withColumn("days_overdue", overdue_days)
+        .filter(F.col("days_overdue") >= 1)
+        .select("rental_id", "store_id", "customer_id", F.col("title").alias("film"), "rental_date", "days_overdue")
+    )
+
+
+def overdue_rentals_job(spark: SparkSession, path: str, as_of: str = "2006-01-01 00:00:00") -> DataFrame:
+    """Copies overdue at the start of 2006."""
+    return overdue_rentals(load_tables(spark, path), as_of)

@@ -218,3 +218,25 @@ def sql_views_job(spark: SparkSession, path: str) -> DataFrame:
     names = register_views(load_tables(spark, path))
     query = " UNION ALL ".join(f"SELECT '{n}' AS view_name, count(*) AS row_count FROM `{n}`" for n in names)
     return spark.sql(query)
+
+
+def store_monthly_revenue(t: Tables) -> DataFrame:
+    """Payments per store owning the rented copy and calendar month of the
+    payment: count and exact total.  Payments are summed per copy and month
+    first, so the store join sees one row per copy and month."""
+    paid = payments(t, ["rental_id", "payment_id", "amount", "payment_date"]).join(
+        rentals(t, ["rental_id", "inventory_id"]), "rental_id"
+    )
+    per_copy = paid.groupBy("inventory_id", F.date_format("payment_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")
+    )
+    return (
+        per_copy.join(t.inventory.select("inventory_id", "store_id"), "inventory_id")
+        .groupBy("store_id", "month")
+        .agg(F.sum("payments").alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("total_sales"))
+    )
+
+
+def store_monthly_revenue_job(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly payments per store."""
+    return store_monthly_revenue(load_tables(spark, path))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rental_analytics.functions.dates import floor_div, micros_between
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -51,10 +53,11 @@ def activity_bounds(df: DataFrame, key: str = "customer_id", ts: str = "rental_d
 
 def _gap_columns(first: str, last: str, count: str) -> tuple[Column, Column]:
     """Mean gap in seconds and in whole days (halves up, exact integer maths)."""
-    span = f"timestampdiff(MICROSECOND, {first}, {last})"
-    d = f"(cast({count} as bigint) - 1) * {MICROS_PER_DAY}"
-    seconds = F.expr(f"CASE WHEN {count} >= 2 THEN cast({span} AS double) / ({count} - 1) / 1e6 END")
-    days = F.expr(f"CASE WHEN {count} >= 2 THEN cast(({span} * 2 + {d}) div ({d} * 2) AS int) END")
+    span = micros_between(first, last)
+    n = F.col(count)
+    d = (n.cast("long") - 1) * F.lit(MICROS_PER_DAY)
+    seconds = F.when(n >= 2, span.cast("double") / (n - 1) / F.lit(1e6))
+    days = F.when(n >= 2, floor_div(span * 2 + d, d * 2).cast("int"))
     return seconds, days
 
 

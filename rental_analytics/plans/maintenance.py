@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rental_analytics.functions.dates import floor_div, wall_micros
 from rental_analytics.functions.ranking import running_total_before
 from rental_analytics.model import (
     FILM_DEFAULTS,
@@ -165,7 +166,7 @@ def check_domains_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _minutes(c: Column) -> Column:
-    return F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return floor_div(wall_micros(c), 60_000_000)
 
 
 def assign_ids(
@@ -181,7 +182,7 @@ def assign_ids(
     The running count comes from ordered buckets (minutes, then days, of the
     first, timestamp, order column), so no window holds more than one
     minute's rows."""
-    buckets = [_minutes, lambda m: F.floor(m / F.lit(1440)).cast("long")] if time_ordered else []
+    buckets = [_minutes, lambda m: floor_div(m, 1440)] if time_ordered else []
     counted = running_total_before(new.withColumn("_one", F.lit(1)), list(order_cols), "_one", (), buckets, out="_before")
     return counted.withColumn(id_col, start_after.cast("long") + F.lit(1) + F.col("_before").cast("long")).drop(
         "_one", "_before"

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rental_analytics.functions.dates import MICROS_PER_DAY, floor_div, micros_between
 from rental_analytics.plans.relations import payments, rentals
 from rental_analytics.sources.tables import Tables, load_tables
 
-MICROS_PER_DAY = 86_400_000_000
 
 
 def _filtered_inventory(t: Tables, film_id=None, store_id=None) -> DataFrame:
@@ -124,12 +124,12 @@ def customer_balances(t: Tables, as_of, charge_replacement: bool = False) -> Dat
         .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(films, "film_id")
     )
-    kept_micros = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.col("return_date"))
+    kept_micros = micros_between("rental_date", "return_date")
     excess = kept_micros - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)
-    late_days = F.when(F.col("return_date").isNotNull() & (excess > 0), F.floor(excess / F.lit(MICROS_PER_DAY)))
+    late_days = F.when(F.col("return_date").isNotNull() & (excess > 0), floor_div(excess, MICROS_PER_DAY))
     charges = [F.col("rental_rate").cast("decimal(18,2)"), F.coalesce(late_days, F.lit(0)).cast("decimal(18,2)")]
     if charge_replacement:
-        held = F.timestamp_diff("MICROSECOND", F.col("rental_date"), F.coalesce(F.col("return_date"), when))
+        held = micros_between("rental_date", F.coalesce(F.col("return_date"), when))
         overdue = held > F.col("rental_duration").cast("long") * F.lit(2 * MICROS_PER_DAY)
         charges.append(F.when(overdue, F.col("replacement_cost")).otherwise(F.lit(0)).cast("decimal(18,2)"))
     owed = charged.groupBy("customer_id").agg(
@@ -221,10 +221,10 @@ def overdue_rentals(t: Tables, as_of) -> DataFrame:
         (F.col("rental_date") <= when) & (F.col("return_date").isNull() | (F.col("return_date") > when))
     )
     films = t.film.select("film_id", "title", "rental_duration")
-    held = F.timestamp_diff("MICROSECOND", F.col("rental_date"), when)
-    overdue_days = F.floor(
-        (held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_DAY)
-    ).cast("int")
+    held = micros_between("rental_date", when)
+    overdue_days = floor_div(held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY), MICROS_PER_DAY).cast(
+        "int"
+    )
     return (
         out.join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
         .join(films, "film_id")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rental_analytics.functions.ranking import running_total_before
 from rental_analytics.operators.topk import top_k_per_group
 from rental_analytics.plans.relations import rentals
+from rental_analytics.session import checkpointed
 from rental_analytics.sources.tables import Tables, load_tables
 
 RECOMMENDATIONS = 10
@@ -63,8 +64,8 @@ def fit_model(triples: DataFrame, params: dict | None = None) -> tuple[ALSModel,
     customer and film index tables."""
     # The index tables are read by training and by every request group, so
     # they are written once to the checkpoint folder.
-    users = dense_index(triples, "customer_id", "user").checkpoint()
-    items = dense_index(triples, "film_id", "item").checkpoint()
+    users = checkpointed(dense_index(triples, "customer_id", "user"))
+    items = checkpointed(dense_index(triples, "film_id", "item"))
     indexed = triples.join(users, "customer_id").join(items, "film_id")
     als = ALS(
         userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True, nonnegative=True,
@@ -78,11 +79,10 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, users: DataFrame, items:
 
     ``seen`` holds (customer_id, film_id) pairs already rented."""
     seen_idx = seen.join(users, "customer_id").join(items, "film_id").select("user", "item")
-    bounds = (
+    bounds = checkpointed(
         seen_idx.groupBy("user")
         .agg(F.count(F.lit(1)).alias("_seen"))
         .withColumn("_bound", F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("_seen") + 1))).cast("int"))
-        .checkpoint()
     )
     frames = []
     # One request per power of four: at most about 32 distinct bounds.
@@ -105,7 +105,7 @@ def recommend_unseen(model: ALSModel, seen: DataFrame, users: DataFrame, items:
 def collaborative_recommendations(t: Tables, k: int = RECOMMENDATIONS, params: dict | None = None) -> DataFrame:
     """Up to ``k`` unseen films per customer from the factor model, with
     title and score, numbered 1..k."""
-    triples = interactions(t).checkpoint()
+    triples = checkpointed(interactions(t))
     model, users, items = fit_model(triples, params)
     recs = recommend_unseen(model, triples.select("customer_id", "film_id"), users, items, k)
     return recs.join(t.film.select("film_id", F.col("title").alias("film")), "film_id").select(

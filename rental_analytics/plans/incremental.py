@@ -30,6 +30,7 @@ from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
 from rental_analytics.plans.lifecycle import assemble, customer_lifecycle, lifecycle_features
 from rental_analytics.plans.relations import rentals, rentals_where
+from rental_analytics.session import checkpointed
 from rental_analytics.sources.storage import read_snapshot, write_snapshot
 from rental_analytics.sources.tables import Tables
 
@@ -163,14 +164,14 @@ def refresh(t: Tables, previous: DataFrame | None, tier_scope: str = "all",
     changed = changed_customers(recent, mark)
     if tier_scope == "batch":
         # The changed ids feed several joins; write them once.
-        rebuilt, _ = rebuild_customers(t, changed.checkpoint(), tier_among_changed=True)
+        rebuilt, _ = rebuild_customers(t, checkpointed(changed), tier_among_changed=True)
         return replace_rows(previous, rebuilt)
     if extra_changed is not None:
         changed = changed.unionByName(extra_changed.select(KEY))
     new_customers = t.patron.select(KEY).join(previous.select(KEY), KEY, "left_anti")
     orphans = rental_customers_without_row(t)
     # The rebuild set (customer ids only) feeds several joins; write it once.
-    rebuild_set = changed.unionByName(new_customers).unionByName(orphans).distinct().checkpoint()
+    rebuild_set = checkpointed(changed.unionByName(new_customers).unionByName(orphans).distinct())
     rebuilt, profile = rebuild_customers(t, rebuild_set, tier_among_changed=False)
     kept = drop_keys(previous.join(t.patron.select(KEY), KEY, "left_semi"), rebuild_set)
     orphan_revenue = profile.join(orphans, KEY, "left_semi").select(KEY, "early")

@@ -21,8 +21,8 @@ from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, LIFECYCLE_SCHEMA
 from rental_analytics.operators import activity
 from rental_analytics.operators.topk import top_n_labels
-from rental_analytics.plans.relations import copies, rental_detail, rentals
-from rental_analytics.session import work_path
+from rental_analytics.plans.relations import copies, payments, rental_detail, rentals
+from rental_analytics.session import checkpointed, work_path
 from rental_analytics.sources.storage import insert_into
 from rental_analytics.sources.tables import Tables, load_tables
 
@@ -212,3 +212,45 @@ def insert_select_job(spark: SparkSession, path: str) -> DataFrame:
     table = work_path(spark, "customer_lifecycle_text")
     rows = lifecycle_as_text(customer_lifecycle(load_tables(spark, path)))
     return insert_into(rows, table, LIFECYCLE_TEXT_SCHEMA, ["customer_id"])
+
+
+#: Days without a rental, counted back from the feed's last rental date,
+#: after which a customer counts as churned.
+CHURN_DAYS = 90
+
+
+def customer_churn(t: Tables, days: int = CHURN_DAYS) -> DataFrame:
+    """Customers whose last rental date is more than ``days`` days before the
+    last rental date in the whole feed, with the days since their last rental
+    and their lifetime revenue (NULL when nothing was paid).
+
+    Payments are summed per rental before meeting the rentals, and one
+    aggregate per customer gives both the last date and the revenue.  That
+    aggregate is checkpointed once; the feed's last date is a scalar
+    subquery over it, so the feed is reduced once and no join is needed."""
+    paid = (
+        payments(t, ["payment_id", "rental_id", "amount"])
+        .groupBy("rental_id")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    per_customer = (
+        rentals(t, ["rental_id", "customer_id", "rental_date"])
+        .join(paid, "rental_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.to_date(F.max("rental_date")).alias("last_rental_date"),
+            F.sum("amount").cast("decimal(18,2)").alias("lifetime_revenue"),
+        )
+    )
+    # One row per customer, read by both the scalar and the filter below.
+    per_customer = checkpointed(per_customer)
+    feed_last = per_customer.agg(F.max("last_rental_date")).scalar()
+    since = F.datediff(feed_last, F.col("last_rental_date"))
+    return per_customer.filter(F.col("customer_id").isNotNull() & (since > F.lit(days))).select(
+        "customer_id", "last_rental_date", since.alias("days_since_last_rental"), "lifetime_revenue"
+    )
+
+
+def customer_churn_job(spark: SparkSession, path: str) -> DataFrame:
+    """Customers with no rental in the last 90 days of the feed."""
+    return customer_churn(load_tables(spark, path))

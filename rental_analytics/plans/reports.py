@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rental_analytics.functions.ranking import percent_rank_by_histogram
 from rental_analytics.operators.topk import top_k_per_group
-from rental_analytics.plans.relations import payments, rental_films, rentals_where
+from rental_analytics.plans.relations import payments, rental_films, rentals, rentals_where
 from rental_analytics.sources.tables import Tables, load_tables
 
 #: The first half of 2005, the period the top-titles report covers by default.
@@ -133,3 +133,30 @@ def trimmed_customer_value(
 def trimmed_customer_value_job(spark: SparkSession, path: str) -> DataFrame:
     """Trimmed mean customer value per store and month of 2005."""
     return trimmed_customer_value(load_tables(spark, path))
+
+
+def actor_popularity(t: Tables) -> DataFrame:
+    """Rentals per actor and calendar month of the rental date, counting a
+    rental once for each distinct actor of its film.
+
+    Rentals are counted per (film, month) before the cast is joined, so the
+    fan-out to actors multiplies only those counts, never the rental rows;
+    a film rented a great many times stays one row per month."""
+    per_film = (
+        rentals(t, ["rental_id", "inventory_id", "rental_date"])
+        .filter(F.col("rental_date").isNotNull())
+        .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id", F.date_format("rental_date", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rentals"))
+    )
+    cast = t.film_actor.select("actor_id", "film_id").dropDuplicates()
+    return (
+        per_film.join(cast, "film_id")
+        .groupBy("actor_id", "month")
+        .agg(F.sum("rentals").alias("rentals"))
+    )
+
+
+def actor_popularity_job(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly rentals per actor."""
+    return actor_popularity(load_tables(spark, path))

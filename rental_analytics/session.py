@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast of
 #: small sides, skew-join splitting, partition coalescing) and UTC wall time.
@@ -64,3 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of a job, under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's checkpoint folder and read back,
+    so plans that use it more than once do not recompute it and a lost
+    executor does not replay its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

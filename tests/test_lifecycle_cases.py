@@ -95,3 +95,36 @@ def test_lifecycle_insert_refuses_a_repeated_key(spark, scratch):
     with pytest.raises(KeyViolation):
         lifecycle.write_lifecycle(df.limit(1), table)
     assert read_appended(spark, table, LIFECYCLE_SCHEMA).count() == 1
+
+
+def test_churn_counts_back_from_the_feed_last_date(spark):
+    import datetime as dt
+
+    tables = catalogue([(1, "ALPHA")])
+
+    def rental(i, when, customer):
+        return {"rental_id": i, "rental_date": ts(when), "inventory_id": 10, "customer_id": customer}
+
+    tables["rental"] = [
+        # the feed's last rental sets the last date for everyone
+        rental(1, "2006-01-31 08:00:00", 5),
+        rental(2, "2005-11-02 23:00:00", 1),  # 90 days before: kept
+        rental(3, "2005-11-01 00:00:00", 2),  # 91 days before: churned
+        rental(4, "2005-06-01 00:00:00", 2),
+        rental(5, "2005-01-01 00:00:00", 3),  # churned, never paid
+        rental(6, "2006-01-30 00:00:00", 4),  # recent
+        rental(7, "2005-01-01 00:00:00", 4),
+    ]
+    tables["payment"] = [
+        {"payment_id": 1, "customer_id": 2, "rental_id": 3, "amount": money("1.50")},
+        {"payment_id": 1, "customer_id": 2, "rental_id": 3, "amount": money("1.50")},
+        {"payment_id": 2, "customer_id": 2, "rental_id": 4, "amount": money("2.25")},
+        {"payment_id": 3, "customer_id": 2, "rental_id": 3, "amount": money("0.25")},
+        {"payment_id": 4, "customer_id": 3, "rental_id": 5, "amount": None},
+    ]
+    path = write_tables(spark, tables)
+    got = sorted(tuple(r) for r in lifecycle.customer_churn_job(spark, path).collect())
+    assert got == [
+        (2, dt.date(2005, 11, 1), 91, money("4.00")),
+        (3, dt.date(2005, 1, 1), 395, None),
+    ]

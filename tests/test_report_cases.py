@@ -69,3 +69,25 @@ def test_tiny_or_flat_groups_vanish(spark):
     assert rows(reports.trimmed_customer_value_job(spark, write_tables(spark, _monthly_value_tables(["1.00", "2.00"])))) == []
     flat = write_tables(spark, _monthly_value_tables(["3.00"] * 6))
     assert rows(reports.trimmed_customer_value_job(spark, flat)) == []
+
+
+def test_actor_popularity_counts_each_distinct_actor_per_rental(spark):
+    tables = catalogue([(1, "ALPHA"), (2, "BETA"), (3, "GAMMA")])
+    # film 1 lists actor 7 twice; film 3 has no cast
+    tables["film_actor"] = [
+        {"actor_id": 7, "film_id": 1}, {"actor_id": 7, "film_id": 1}, {"actor_id": 8, "film_id": 1},
+        {"actor_id": 7, "film_id": 2},
+    ]
+    tables["rental"] = [
+        {"rental_id": 1, "rental_date": ts("2005-05-31 23:59:59"), "inventory_id": 10, "customer_id": 1},
+        {"rental_id": 2, "rental_date": ts("2005-06-01 00:00:00"), "inventory_id": 10, "customer_id": 2},
+        {"rental_id": 3, "rental_date": ts("2005-06-15 12:00:00"), "inventory_id": 20, "customer_id": 1},
+        {"rental_id": 4, "rental_date": ts("2005-06-15 12:00:00"), "inventory_id": 30, "customer_id": 1},
+        # a copy with no inventory row
+        {"rental_id": 6, "rental_date": ts("2005-06-02 00:00:00"), "inventory_id": 99, "customer_id": 1},
+        # rental 3 seen twice with the same version
+        {"rental_id": 3, "rental_date": ts("2005-06-15 12:00:00"), "inventory_id": 20, "customer_id": 1},
+    ]
+    path = write_tables(spark, tables)
+    got = sorted(rows(reports.actor_popularity_job(spark, path)))
+    assert got == [(7, "2005-05", 1), (7, "2005-06", 2), (8, "2005-05", 1), (8, "2005-06", 1)]

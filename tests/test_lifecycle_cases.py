@@ -42,6 +42,27 @@ def test_mean_gap_rounds_half_days_up(spark):
     assert gaps == {1: (2.5 * 86400, 3), 2: (None, None)}
 
 
+def test_mean_gap_is_the_same_in_any_session_time_zone(spark):
+    tables = catalogue([(1, "ALPHA")], {1: [1]})
+    tables["rental"] = [
+        # the gaps span the 2005 spring and autumn clock changes of New York and Sydney
+        {"rental_id": 1, "rental_date": ts("2005-03-26 12:00:00"), "inventory_id": 10, "customer_id": 1},
+        {"rental_id": 2, "rental_date": ts("2005-04-04 12:00:00"), "inventory_id": 10, "customer_id": 1},
+        {"rental_id": 3, "rental_date": ts("2005-10-29 23:59:59"), "inventory_id": 10, "customer_id": 2},
+        {"rental_id": 4, "rental_date": ts("2005-10-31 00:00:01"), "inventory_id": 10, "customer_id": 2},
+    ]
+    path = write_tables(spark, tables)
+    want = {1: (9 * 86400.0, 9), 2: (86402.0, 1)}
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["UTC", "America/New_York", "Australia/Sydney"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = {r.customer_id: (r.avg_seconds, r.avg_days) for r in lifecycle.mean_rental_gap_job(spark, path).collect()}
+            assert got == want, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_first_rental_lists_a_title_per_payment(spark):
     tables = catalogue([(1, "BETA"), (2, "ALPHA")], {1: [1], 2: [1]})
     tables["rental"] = [

@@ -1,10 +1,10 @@
 """Wall-clock arithmetic on timestamps without time zone.
 
-Spark evaluates ``timestamp_diff`` on TIMESTAMP_NTZ values by first casting
-them to session-time-zone timestamps, so a difference that spans a
-daylight-saving change would gain or lose an hour outside UTC.  These
-helpers read the wall-clock fields instead and are exact in any session
-time zone.
+Spark's ``timestamp_diff`` on TIMESTAMP_NTZ values goes through the session
+time zone: a wall-clock time inside the hour skipped when clocks go forward
+(02:26 on 2003-04-06 in New York, say) is moved an hour, and differences
+from it gain or lose that hour.  These helpers read the wall-clock fields
+instead and are exact in any session time zone.
 """
 
 from __future__ import annotations

@@ -16,6 +16,8 @@ def _pairs(spark):
         (2, dt.datetime(2005, 10, 29, 23, 59, 59, 500000), dt.datetime(2005, 10, 31, 0, 0, 0, 250000)),
         (3, dt.datetime(2006, 2, 14, 15, 16, 3), dt.datetime(2005, 5, 24, 22, 53, 30)),
         (4, dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(1970, 1, 1, 0, 0, 1)),
+        # 02:26:50 does not exist in New York on 2003-04-06 (clocks skip 02:00-03:00)
+        (6, dt.datetime(2003, 4, 1, 0, 0, 0), dt.datetime(2003, 4, 6, 2, 26, 50)),
         (5, None, dt.datetime(2005, 5, 24)),
     ]
     return rows, spark.createDataFrame(rows, "id int, a timestamp_ntz, b timestamp_ntz")

@@ -50,9 +50,12 @@ def test_mean_gap_is_the_same_in_any_session_time_zone(spark):
         {"rental_id": 2, "rental_date": ts("2005-04-04 12:00:00"), "inventory_id": 10, "customer_id": 1},
         {"rental_id": 3, "rental_date": ts("2005-10-29 23:59:59"), "inventory_id": 10, "customer_id": 2},
         {"rental_id": 4, "rental_date": ts("2005-10-31 00:00:01"), "inventory_id": 10, "customer_id": 2},
+        # inside the hour New York skips on 2003-04-06
+        {"rental_id": 5, "rental_date": ts("2003-04-06 02:30:00"), "inventory_id": 10, "customer_id": 3},
+        {"rental_id": 6, "rental_date": ts("2003-04-07 02:30:00"), "inventory_id": 10, "customer_id": 3},
     ]
     path = write_tables(spark, tables)
-    want = {1: (9 * 86400.0, 9), 2: (86402.0, 1)}
+    want = {1: (9 * 86400.0, 9), 2: (86402.0, 1), 3: (86400.0, 1)}
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ["UTC", "America/New_York", "Australia/Sydney"]:

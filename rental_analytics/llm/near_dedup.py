@@ -101,7 +101,7 @@ def _typical(sets: DataFrame) -> DataFrame:
     own = single.filter("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
     size = F.size("shingles")
     counted = sets.select("doc_id", size.alias("n")).join(own, "doc_id", "left").fillna(0, ["own"])
-    return counted.filter(f"100 * (n - own) >= {SIMILARITY} * n").select("doc_id", "n", (F.col("own") / F.col("n")).alias("own"))
+    return counted.filter(f"100 * (n - own) >= {SIMILARITY} * n").select("doc_id", "n", "own")
 
 
 def duplicate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     bands = nodes.select("doc_id", F.posexplode("bands").alias("i", "v"))
     shared = bands.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     bands = stored(bands.join(shared, ["i", "v"], "left_semi"), "shared-bands")
-    left = bands.filter(f"i < {BANDS}").select("doc_id", F.xxhash64("i", "v").alias("l"))
-    right = bands.filter(f"i >= {BANDS}").select("doc_id", F.xxhash64("i", "v").alias("r"))
-    keys = left.join(right, "doc_id").select("doc_id", F.xxhash64("l", "r").alias("key"))
+    left = bands.filter(f"i < {BANDS}").select("doc_id", F.col("i").alias("l"), F.col("v").alias("u"))
+    right = bands.filter(f"i >= {BANDS}").select("doc_id", F.col("i").alias("r"), "v")
+    keys = left.join(right, "doc_id").select("doc_id", "l", "r", F.xxhash64("l", "u", "r", "v").alias("key"))
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     keys = stored(keys.join(common, "key", "left_semi"), "candidate-keys")
 
@@ -121,25 +121,25 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     alive = stored(_typical(sets), "typical")
     sets = sets.join(alive, "doc_id", "left_semi")
     keys = keys.join(alive, "doc_id")
-    hubs = keys.groupBy("key").agg(F.min(F.struct("own", "doc_id"))["doc_id"].alias("a"))
+    hubs = keys.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("n"), "doc_id"))["doc_id"].alias("a"))
     first = keys.join(hubs, "key").filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(first, sets), "hub-links")
 
     roots = components(links)
-    placed = alive.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n", F.coalesce("root", "doc_id").alias("root"))
+    placed = alive.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n", "own", F.coalesce("root", "doc_id").alias("root"))
     placed = placed.join(nodes.select("doc_id", "bands"), "doc_id")
-    open_keys = keys.select("key", "doc_id").join(placed, "doc_id")
+    open_keys = keys.select("key", "l", "r", "doc_id").join(placed, "doc_id")
     mixed = open_keys.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     open_keys = stored(open_keys.join(mixed, "key", "left_semi"), "open-keys")
     x, y = open_keys.alias("x"), open_keys.alias("y")
     # A pair is taken at the first LEFT and RIGHT band it shares only.
-    first_shared = lambda lo, hi: F.array_position(
-        F.zip_with(F.slice("x.bands", lo, BANDS), F.slice("y.bands", lo, BANDS), lambda p, q: p == q), True
-    )
-    key_of = lambda at, offset: F.xxhash64((at - 1 + offset).cast("int"), F.get("x.bands", (at - 1 + offset).cast("int")))
-    here = F.xxhash64(key_of(first_shared(1, BANDS), 0), key_of(first_shared(BANDS + 1, BANDS), BANDS))
-    fits = f"x.doc_id < y.doc_id AND x.root <> y.root AND 100 * least(x.n, y.n) >= {SIMILARITY} * greatest(x.n, y.n)"
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & F.expr(fits) & (here == F.col("x.key")))
+    equal = lambda i: F.get("x.bands", F.lit(i)) == F.get("y.bands", F.lit(i))
+    first_shared = lambda low: F.coalesce(*[F.when(equal(i), i) for i in range(low, low + BANDS)])
+    here = (first_shared(0) == F.col("x.l")) & (first_shared(BANDS) == F.col("x.r"))
+    # Shingles of their own are missing from the common part and add to the whole.
+    bound = f"100 * least(x.n - x.own, y.n - y.own) >= {SIMILARITY} * greatest(x.n + y.own, y.n + x.own)"
+    fits = f"x.doc_id < y.doc_id AND x.root <> y.root AND {bound}"
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & F.expr(fits) & here)
     rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
     return links.union(_verified(rest, sets))
 

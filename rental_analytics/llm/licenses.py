@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_analytics.llm.common import documents, let
+from rental_analytics.llm.common import documents, let, stored
 
 #: Known licence texts and notices, by licence name.
 KNOWN = [
@@ -79,6 +79,7 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     included; other columns are not read.
     """
     listed = known.select("license", F.element_at(_digests(F.col("text")), 1).alias("known_digest")).dropDuplicates()
+    listed = stored(listed.coalesce(1), "known-licenses")
     digests = docs.select("doc_id", _digests(F.coalesce("text", F.lit(""))).alias("digests"))
     units = digests.select("doc_id", F.explode_outer("digests").alias("digest"))
     found = units.join(listed, F.col("digest") == F.col("known_digest"), "left")

@@ -120,7 +120,8 @@ def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     vocabulary = F.array(*[F.lit(t) for t in sorted({c[2] for c in clauses})]).cast("array<string>")
     lowered = docs.select(F.col("doc_id").alias("id"), F.lower("text").alias("text"))
     postings = lowered.select("id", F.filter(vocabulary, lambda t: F.contains("text", t)).alias("trigrams"))
-    postings = postings.select("id", F.explode_outer("trigrams").alias("trigram")).join(wanted, "trigram")
+    # The rules are the job's own code, a few hundred rows however large the corpus is.
+    postings = postings.select("id", F.explode_outer("trigrams").alias("trigram")).join(F.broadcast(wanted), "trigram")
     met = postings.groupBy("id", "rule", "clause", "needed").agg(F.count_distinct("trigram").alias("n")).filter("n = needed")
     return met.groupBy("id").agg(F.collect_set("rule").alias("rules"))
 

@@ -70,12 +70,12 @@ def array_text(col) -> Column:
 def parse_array_text(col) -> Column:
     """Inverse of ``array_text``: ``{a,"b c",NULL}`` to an array of strings."""
     c = _col(col)
-    inner = F.regexp_extract(c, r"^\{(.*)\}$", 1)
-    tokens = F.regexp_extract_all(inner, F.lit(r'"(?:[^"\\]|\\.)*"|[^,]+'), 0)
+    inner = F.regexp_extract(c, r"(?s)^\{(.*)\}$", 1)
+    tokens = F.regexp_extract_all(inner, F.lit(r'(?s)"(?:[^"\\]|\\.)*"|[^,]+'), 0)
 
     def element(tok: Column) -> Column:
         quoted = F.regexp_replace(F.substring(tok, 2, 1 << 30), r'"$', "")
-        unescaped = F.regexp_replace(quoted, r"\\(.)", "$1")
+        unescaped = F.regexp_replace(quoted, r"(?s)\\(.)", "$1")
         return (
             F.when(tok.startswith('"'), unescaped)
             .when(F.upper(tok) == F.lit("NULL"), F.lit(None).cast("string"))

@@ -55,9 +55,8 @@ def _gap_columns(first: str, last: str, count: str) -> tuple[Column, Column]:
     """Mean gap in seconds and in whole days (halves up, exact integer maths)."""
     span = micros_between(first, last)
     n = F.col(count)
-    d = (n.cast("long") - 1) * F.lit(MICROS_PER_DAY)
     seconds = F.when(n >= 2, span.cast("double") / (n - 1) / F.lit(1e6))
-    days = F.when(n >= 2, floor_div(span * 2 + d, d * 2).cast("int"))
+    days = F.when(n >= 2, floor_div(floor_div(span * 2, n - 1) + MICROS_PER_DAY, 2 * MICROS_PER_DAY).cast("int"))
     return seconds, days
 
 

@@ -164,8 +164,10 @@ def refresh(t: Tables, previous: DataFrame | None, tier_scope: str = "all",
     changed = changed_customers(recent, mark)
     if tier_scope == "batch":
         # The changed ids feed several joins; write them once.
-        rebuilt, _ = rebuild_customers(t, checkpointed(changed), tier_among_changed=True)
-        return replace_rows(previous, rebuilt)
+        changed = checkpointed(changed)
+        rebuilt, _ = rebuild_customers(t, changed, tier_among_changed=True)
+        # Changed customers who have left the customer table lose their row.
+        return replace_rows(drop_keys(previous, changed), rebuilt)
     if extra_changed is not None:
         changed = changed.unionByName(extra_changed.select(KEY))
     new_customers = t.patron.select(KEY).join(previous.select(KEY), KEY, "left_anti")

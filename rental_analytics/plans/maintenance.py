@@ -174,7 +174,6 @@ def assign_ids(
     start_after: Column,
     order_cols: Sequence[str],
     id_col: str = "new_id",
-    time_ordered: bool = True,
 ) -> DataFrame:
     """Give ``new`` rows consecutive ids start_after + 1, + 2, ... in the order
     of ``order_cols`` (which must be unique).
@@ -182,7 +181,7 @@ def assign_ids(
     The running count comes from ordered buckets (minutes, then days, of the
     first, timestamp, order column), so no window holds more than one
     minute's rows."""
-    buckets = [_minutes, lambda m: floor_div(m, 1440)] if time_ordered else []
+    buckets = [_minutes, lambda m: floor_div(m, 1440)]
     counted = running_total_before(new.withColumn("_one", F.lit(1)), list(order_cols), "_one", (), buckets, out="_before")
     return counted.withColumn(id_col, start_after.cast("long") + F.lit(1) + F.col("_before").cast("long")).drop(
         "_one", "_before"

@@ -215,21 +215,19 @@ def overdue_rentals(t: Tables, as_of) -> DataFrame:
     """Copies out at ``as_of`` past their due date: rented at or before it,
     not returned by then, and held longer than the film's rental duration.
     One row per rental with its store, customer, title and whole days
-    overdue."""
+    overdue (0 on the first day)."""
     when = F.lit(as_of).cast("timestamp_ntz")
     out = rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date"]).filter(
         (F.col("rental_date") <= when) & (F.col("return_date").isNull() | (F.col("return_date") > when))
     )
     films = t.film.select("film_id", "title", "rental_duration")
     held = micros_between("rental_date", when)
-    overdue_days = floor_div(held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY), MICROS_PER_DAY).cast(
-        "int"
-    )
+    overdue = held - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)
     return (
         out.join(t.inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
         .join(films, "film_id")
-        .withColumn("days_overdue", overdue_days)
-        .filter(F.col("days_overdue") >= 1)
+        .filter(overdue > 0)
+        .withColumn("days_overdue", floor_div(overdue, MICROS_PER_DAY).cast("int"))
         .select("rental_id", "store_id", "customer_id", F.col("title").alias("film"), "rental_date", "days_overdue")
     )
 

@@ -54,7 +54,7 @@ def ingest_payments(t: Tables, target: str) -> tuple[DataFrame, DataFrame]:
     )
     checked.write.mode("overwrite").partitionBy("status").parquet(target)
     spark = t.spark
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(checked.schema).parquet(target)
     clean = stored.filter(F.col("status") == CLEAN).select(
         *[F.col(f.name).cast(f.dataType) for f in SCHEMAS["payment"].fields]
     )
@@ -124,8 +124,9 @@ def merge_rental_feed(
         old = spark.read.schema(SCHEMAS["rental"]).parquet(*old_paths)
         merged_input = old.unionByName(merged_input)
     merged = current_rentals(merged_input).withColumn("range", F.shiftright("rental_id", range_bits))
-    merged.write.mode("overwrite").partitionBy("range").parquet(target)
-    return read_rental_state(spark, table)
+    merged.repartition("range").write.mode("overwrite").partitionBy("range").parquet(target)
+    state = read_rental_state(spark, table)
+    return spark.createDataFrame([], SCHEMAS["rental"]) if state is None else state
 
 
 def rental_feed_upsert_job(spark: SparkSession, path: str) -> DataFrame:

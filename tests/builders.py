@@ -37,8 +37,8 @@ DEFAULTS = {
     },
     "store": {"manager_staff_id": 1, "address_id": 1, "last_update": T0},
     "staff": {
-        "first_name": "Mike", "last_name": "Hillyer", "address_id": 1, "email": None, "store_id": 1,
-        "active": True, "username": "mike", "password": None, "picture": None, "last_update": T0,
+        "first_name": "Ola", "last_name": "Testman", "address_id": 1, "email": None, "store_id": 1,
+        "active": True, "username": "ola", "password": None, "picture": None, "last_update": T0,
     },
     "film": {
         "description": None, "release_year": 2006, "language_id": 1, "rental_duration": 3,

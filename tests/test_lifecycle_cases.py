@@ -152,3 +152,10 @@ def test_churn_counts_back_from_the_feed_last_date(spark):
         (2, dt.date(2005, 11, 1), 91, money("4.00")),
         (3, dt.date(2005, 1, 1), 395, None),
     ]
+
+
+def test_mean_gap_of_a_very_busy_customer(spark):
+    from rental_analytics.operators.activity import _gap_columns
+
+    df = spark.sql("SELECT TIMESTAMP_NTZ '2003-01-01' AS a, TIMESTAMP_NTZ '2006-12-31' AS b, explode(array(3L, 60000000L)) AS n")
+    assert [r.d for r in df.select(_gap_columns("a", "b", "n")[1].alias("d")).collect()] == [730, 0]

@@ -18,15 +18,15 @@ from rental_analytics.sources.tables import load_tables, table_conformance
 def test_dump_round_trip_with_odd_values(spark, scratch):
     # a made-up staff row with an empty field, a tab, a newline, a backslash and bytes
     rows = [
-        (1, "Mike", "", 3, None, 1, True, "mi\tke", "back\\slash\nline", bytearray(b"\x00\xffpic"), dt.datetime(2006, 2, 15, 3, 57, 16, 500000)),
-        (2, "Jon", "Stephens", 4, "jon@example.org", 2, False, "jon", None, None, dt.datetime(2006, 2, 15, 3, 57, 16)),
+        (1, "Ola", "", 3, None, 1, True, "o\tla", "back\\slash\nline", bytearray(b"\x00\xffpic"), dt.datetime(2006, 2, 15, 3, 57, 16, 500000)),
+        (2, "Pim", "Sample", 4, "pim@example.org", 2, False, "pim", None, None, dt.datetime(2006, 2, 15, 3, 57, 16)),
     ]
     df = spark.createDataFrame(rows, SCHEMAS["staff"])
     write_dump(df, f"{scratch}/staff")
     back = read_dump(spark, f"{scratch}/staff", SCHEMAS["staff"])
     assert sorted(back.collect()) == sorted(df.collect())
     text = b"".join(open(os.path.join(f"{scratch}/staff", n), "rb").read() for n in sorted(os.listdir(f"{scratch}/staff")) if n.startswith("part"))
-    assert b"mi\\tke" in text and b"\\N" in text and b"\r\n\\.\r\n" in text
+    assert b"o\\tla" in text and b"\\N" in text and b"\r\n\\.\r\n" in text
     assert b"\\\\x00ff" in text
 
 
@@ -100,3 +100,15 @@ def test_rental_state_merges_only_touched_ranges(spark, scratch):
     table = f"{scratch}/state-012"
     # the late update of rental 3 rewrote only the range of ids 0..15
     assert list_folders(spark, f"{table}/v000003") == ["range=0"]
+
+
+def test_empty_feeds_give_empty_tables(spark, scratch):
+    from rental_analytics.sources.ingest import ingest_payments, merge_rental_feed
+
+    t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert merge_rental_feed(spark, f"{scratch}/rentals", t.rental.limit(0)).count() == 0
+    t.payment.limit(0).write.parquet(f"{scratch}/tables/payment.parquet")
+    for name in ("rental", "patron", "staff"):
+        getattr(t, name).write.parquet(f"{scratch}/tables/{name}.parquet")
+    clean, quarantine = ingest_payments(load_tables(spark, f"{scratch}/tables"), f"{scratch}/payments")
+    assert clean.count() == quarantine.count() == 0

@@ -90,3 +90,17 @@ def test_array_text_round_trip(spark):
     back = [r[0] for r in df.select(parse_array_text(array_text("a"))).collect()]
     assert back == values
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_copies_are_overdue_from_the_first_moment(spark):
+    tables = catalogue([(1, "ALPHA")], {1: [1]})
+    rental = lambda i, start: {"rental_id": i, "rental_date": ts(start), "inventory_id": 10, "customer_id": 1}
+    # Films are rented for 3 days: 5 hours over, a day over, and exactly due.
+    tables["rental"] = [rental(1, "2005-05-01 07:00:00"), rental(2, "2005-04-30 12:00:00"), rental(3, "2005-05-01 12:00:00")]
+    found = stock.overdue_rentals(load_tables(spark, write_tables(spark, tables)), "2005-05-04 12:00:00").collect()
+    assert {r.rental_id: r.days_overdue for r in found} == {1: 0, 2: 1}
+
+
+def test_array_text_keeps_newlines(spark):
+    df = spark.createDataFrame([(["a\nb", "c", "\n"],)], "x array<string>")
+    assert df.select(parse_array_text(array_text("x")).alias("y")).first().y == ["a\nb", "c", "\n"]

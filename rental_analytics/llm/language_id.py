@@ -15,7 +15,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rental_analytics.llm.common import documents, map_blocks, stored, widened
@@ -67,19 +67,21 @@ def train(texts: DataFrame) -> list[tuple[str, np.ndarray]]:
     reaches the driver.
     """
     grams = stored(count_grams(texts), "byte-grams")
-    byte = F.col("gram").bitwiseAND(255)
-    trees = []
-    for (lang,) in sorted(grams.select("lang").distinct().collect()):
-        rows = []
-        for order in range(ORDER + 1):
-            context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * order) - 1)
-            counts = grams.filter(F.col("lang") == lang).groupBy(context.alias("context"), byte.alias("byte")).agg(F.sum("n").alias("n"))
-            if order > 1:
-                top = counts.groupBy("context").agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "context").limit(MAX_CONTEXTS)
-                counts = counts.join(top.select("context"), "context")
-            rows += [(order, *row) for row in counts.select("context", "byte", "n").collect()]
-        trees.append((lang, np.array(rows, dtype=np.int64).reshape(-1, 4)))
-    return trees
+    orders = F.array(*[F.struct(F.lit(k).alias("order"), F.lit((1 << 8 * k) - 1).alias("mask")) for k in range(ORDER + 1)])
+    # One row per language and context, with the counts of the bytes after it.
+    contexts = (
+        grams.select("lang", "gram", "n", F.explode(orders).alias("o"))
+        .groupBy("lang", F.col("o.order").alias("order"), F.shiftright("gram", 8).bitwiseAND(F.col("o.mask")).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy("lang", "order", "context")
+        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("bytes"))
+    )
+    frequent = Window.partitionBy("lang", "order").orderBy(F.desc("total"), "context")
+    kept = contexts.withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= MAX_CONTEXTS)
+    rows = kept.select("lang", "order", "context", F.explode("bytes").alias("b")).select("lang", "order", "context", "b.*").toArrow()
+    langs = np.array(rows["lang"].to_pylist(), dtype=object)
+    table = np.column_stack([rows[c].to_numpy().astype(np.int64) for c in ("order", "context", "byte", "n")])
+    return [(lang, table[langs == lang]) for lang in sorted(set(langs))]
 
 
 def _fill(bits: np.ndarray, states: dict, tree: np.ndarray) -> None:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_analytics.llm.common import documents, fresh, map_blocks, stored, widened
+from rental_analytics.llm.common import documents, fresh, let, map_blocks, stored, widened
 
 
 class Rule(NamedTuple):
@@ -118,8 +118,8 @@ def candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     spark = docs.sparkSession
     wanted = spark.createDataFrame(clauses, "rule int, clause int, trigram string, needed int")
     vocabulary = F.array(*[F.lit(t) for t in sorted({c[2] for c in clauses})]).cast("array<string>")
-    lowered = docs.select(F.col("doc_id").alias("id"), F.lower("text").alias("text"))
-    postings = lowered.select("id", F.filter(vocabulary, lambda t: F.contains("text", t)).alias("trigrams"))
+    trigrams = let(F.lower("text"), lambda text: F.filter(vocabulary, lambda t: F.contains(text, t)))
+    postings = docs.select(F.col("doc_id").alias("id"), trigrams.alias("trigrams"))
     # The rules are the job's own code, a few hundred rows however large the corpus is.
     postings = postings.select("id", F.explode_outer("trigrams").alias("trigram")).join(F.broadcast(wanted), "trigram")
     met = postings.groupBy("id", "rule", "clause", "needed").agg(F.count_distinct("trigram").alias("n")).filter("n = needed")

@@ -5,9 +5,10 @@ The stored table is a snapshot table (see ``sources.storage``).  A refresh:
 1. reads the newest complete snapshot and takes its high-water mark (the
    latest last rental timestamp) once;
 2. finds the changed customers: those with a current rental after the mark,
-   plus any given explicitly (late rows, returns, payments without a new
-   rental, for instance from ``changed_customers_by_arrival``), plus
-   customers new to the customer table;
+   those whose rentals or payments differ from the digest recorded with an
+   earlier snapshot (late rentals, payments without a new rental, rentals moved
+   to another customer), any given explicitly, and customers new to the
+   customer table;
 3. recomputes the profiles of the changed customers from their whole
    history, reading only their rentals (a semi-join on the fact table);
 4. replaces their rows (anti-join plus union) and writes the result as a new
@@ -29,12 +30,13 @@ from pyspark.sql import functions as F
 from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
 from rental_analytics.plans.lifecycle import assemble, customer_lifecycle, lifecycle_features
-from rental_analytics.plans.relations import rentals, rentals_where
+from rental_analytics.plans.relations import payments, rentals, rentals_where
 from rental_analytics.session import checkpointed
-from rental_analytics.sources.storage import read_snapshot, write_snapshot
+from rental_analytics.sources.storage import read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables
 
 KEY = "customer_id"
+ACTIVITY_SCHEMA = "customer_id bigint, activity bigint"
 
 
 def high_water_mark(previous: DataFrame | None) -> DataFrame:
@@ -85,6 +87,35 @@ def changed_customers_by_arrival(t: Tables, loaded_until) -> DataFrame:
     return from_rentals.unionByName(payers).unionByName(paid_rentals).distinct()
 
 
+def customer_activity(t: Tables) -> DataFrame:
+    """Per customer id with rentals, a digest of its current rentals and their
+    payments, whatever their order."""
+    paid = payments(t, ["payment_id", "rental_id", "amount"]).groupBy("rental_id").agg(
+        F.bit_xor(F.xxhash64("payment_id", "amount")).alias("paid")
+    )
+    detail = rentals(t, ["rental_id", "rental_date", "inventory_id", KEY]).filter(F.col(KEY).isNotNull())
+    return detail.join(paid, "rental_id", "left").groupBy(KEY).agg(
+        F.bit_xor(F.xxhash64("rental_id", "rental_date", "inventory_id", "paid")).alias("activity")
+    )
+
+
+def activity_changes(t: Tables, table: str, number: int) -> DataFrame:
+    """Customers whose activity differs from what was recorded last before
+    version ``number`` of the snapshot table; all of them if nothing was.
+
+    The activity is recorded for that version first, so what arrives while the
+    version is built counts as a change next time."""
+    folder = f"{table.rstrip('/')}/activity"
+    earlier = [n for n in versions(t.spark, folder) if n < number]
+    target = f"{folder}/{version_name(number)}"
+    customer_activity(t).write.mode("overwrite").parquet(target)
+    now = t.spark.read.schema(ACTIVITY_SCHEMA).parquet(target)
+    if not earlier:
+        return now.select(KEY)
+    before = read_snapshot(t.spark, folder, ACTIVITY_SCHEMA, earlier[-1]).withColumnRenamed("activity", "before")
+    return now.join(before, KEY, "full").filter(~F.col("activity").eqNullSafe(F.col("before"))).select(KEY)
+
+
 def drop_keys(previous: DataFrame, changed: DataFrame, key: str = KEY) -> DataFrame:
     """Rows of ``previous`` whose key is not in ``changed``."""
     return previous.join(changed.select(key), key, "left_anti")
@@ -185,11 +216,17 @@ def refresh_lifecycle(t: Tables, table: str, tier_scope: str = "all",
     """Refresh the snapshot table at ``table`` and return the new snapshot.
 
     With no complete snapshot the table is built in full.  Refreshing again
-    with no new rows writes an equal snapshot."""
+    with no new rows writes an equal snapshot.  With ``tier_scope="all"``,
+    late rentals and payments without a new rental are noticed too."""
     spark = t.spark
-    previous = read_snapshot(spark, table, LIFECYCLE_INCREMENTAL_SCHEMA)
+    found = versions(spark, table)
+    number = found[-1] + 1 if found else 1
+    previous = read_snapshot(spark, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1)
+    if tier_scope == "all":
+        differing = activity_changes(t, table, number)
+        extra_changed = differing if extra_changed is None else differing.unionByName(extra_changed.select(KEY))
     rows = refresh(t, previous, tier_scope, extra_changed)
-    path = write_snapshot(rows, table)
+    path = write_snapshot(rows, table, number)
     return spark.read.schema(LIFECYCLE_INCREMENTAL_SCHEMA).parquet(path)
 
 

@@ -33,18 +33,26 @@ class Tables:
     spark: SparkSession
     path: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
+    opened: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        if name not in self.overrides:
-            self.overrides[name] = read_table(self.spark, self.path, name)
-        return self.overrides[name]
+        if name in self.overrides:
+            return self.overrides[name]
+        if name not in self.opened:
+            self.opened[name] = read_table(self.spark, self.path, name)
+        return self.opened[name]
+
+    def reopened(self) -> "Tables":
+        """A copy of the bundle that lists each table's files anew, so it sees
+        what was added since."""
+        return Tables(self.spark, self.path, dict(self.overrides))
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy of the bundle with some tables swapped for other frames."""
         merged = {**self.overrides, **frames}
-        return Tables(self.spark, self.path, merged)
+        return Tables(self.spark, self.path, merged, dict(self.opened))
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:

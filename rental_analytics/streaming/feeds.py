@@ -73,11 +73,13 @@ def start_lifecycle_stream(
     trigger: str | None = None, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep the incremental lifecycle table at ``folder/lifecycle`` current
-    from the rental feed under ``source``; the other tables come from ``t``.
+    from the rental feed under ``source``; the other tables come from ``t``,
+    opened anew for each batch.
 
-    Each batch's rows are stored under ``folder/history/<batch>``; the
-    lifecycle of the batch's customers is rebuilt from the stored history
-    and every row is re-tiered, then written as the snapshot of that batch.
+    Each batch's rows are stored under ``folder/history/<batch>`` and merged
+    into the current rentals under ``folder/rentals``; the customers whose
+    rentals or payments changed are rebuilt from those and every row is
+    re-tiered, then written as the snapshot of that batch.
     """
     spark = t.spark
     history = f"{folder.rstrip('/')}/history"
@@ -91,15 +93,12 @@ def start_lifecycle_stream(
         target = f"{history}/{version_name(number)}"
         if not path_exists(session, f"{target}/_SUCCESS"):
             batch.select(*SCHEMAS["rental"].fieldNames()).write.mode("overwrite").parquet(target)
-        stored = versions(session, history)
-        feed = session.read.schema(SCHEMAS["rental"]).parquet(
-            *[f"{history}/{version_name(n)}" for n in stored if n <= number]
-        )
-        state = t.replace(rental=feed)
-        previous = read_snapshot(session, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1) if number > 1 else None
-        batch_customers = session.read.schema(SCHEMAS["rental"]).parquet(target).select("customer_id").distinct()
-        rows = inc.refresh(state, previous, "all", extra_changed=batch_customers)
-        write_snapshot(rows, table, number)
+        stored = session.read.schema(SCHEMAS["rental"]).parquet(target)
+        current = merge_rental_feed(session, f"{folder.rstrip('/')}/rentals", stored, number)
+        state = t.reopened().replace(rental=current, current_rental=current)
+        previous = read_snapshot(session, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1)
+        changed = inc.activity_changes(state, table, number)
+        write_snapshot(inc.refresh(state, previous, "all", extra_changed=changed), table, number)
 
     return _start(rental_stream(spark, source, files_per_batch), refresh, checkpoint, trigger, "customer_lifecycle")
 

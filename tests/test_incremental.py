@@ -22,7 +22,7 @@ def small(spark):
 def test_refresh_after_any_split_equals_full_build(spark, small, scratch, cutoff):
     t, full = small
     table = f"{scratch}/lifecycle"
-    write_snapshot(inc.lifecycle_incremental_full(inc.tables_before(t, cutoff)), table)
+    inc.refresh_lifecycle(inc.tables_before(t, cutoff), table)
     assert_same_rows(spark_rows(inc.refresh_lifecycle(t, table)), full)
     # refreshing again with nothing new changes nothing
     assert_same_rows(spark_rows(inc.refresh_lifecycle(t, table)), full)
@@ -78,3 +78,25 @@ def test_high_water_mark_and_changed_set(spark, scratch):
     assert inc.changed_customers(after.rental, None).count() == 0
     kept = inc.drop_keys(previous, changed)
     assert sorted(r.customer_id for r in kept.collect()) == [1, 2]
+
+
+def test_refresh_notices_late_rentals_payments_and_moved_rentals(spark, scratch):
+    def tables(late):
+        data = catalogue([(1, "ALPHA")], {1: [1]})
+        data["patron"] = [{"customer_id": c} for c in (1, 2, 3, 4)]
+        data["rental"] = [
+            {"rental_id": c, "rental_date": ts(f"2005-05-0{c} 10:00:00"), "inventory_id": 10, "customer_id": c} for c in (1, 2, 3, 4)
+        ]
+        data["payment"] = [{"payment_id": 1, "customer_id": 4, "rental_id": 4, "amount": money("1.00")}]
+        if late:
+            data["rental"][2].update(customer_id=4, last_update=ts("2005-06-01 00:00:00"))
+            data["rental"].append({"rental_id": 9, "rental_date": ts("2005-04-01 10:00:00"), "inventory_id": 10, "customer_id": 1})
+            data["payment"].append({"payment_id": 2, "customer_id": 2, "rental_id": 2, "amount": money("5.00")})
+        return load_tables(spark, write_tables(spark, data))
+
+    table = f"{scratch}/lifecycle"
+    inc.refresh_lifecycle(tables(False), table)
+    after = tables(True)
+    assert sorted(r.customer_id for r in inc.activity_changes(after, table, 2).collect()) == [1, 2, 3, 4]
+    assert_same_rows(spark_rows(inc.refresh_lifecycle(after, table)), spark_rows(customer_lifecycle(after, incremental=True)))
+    assert inc.activity_changes(after, table, 3).count() == 0

@@ -5,7 +5,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from builders import catalogue, money, ts, write_tables
 from rental_analytics.plans.lifecycle import customer_lifecycle
 from rental_analytics.sources.feeds import current_rentals
 from rental_analytics.sources.tables import load_tables
@@ -86,3 +88,21 @@ def test_lifecycle_stream_matches_full_build(spark, feed, scratch):
     _forget_last_commit(ckpt)
     feeds.start_lifecycle_stream(t, folder, out, ckpt, files_per_batch=2).awaitTermination()
     assert_same_rows(spark_rows(feeds.lifecycle_table(spark, out)), want)
+
+
+def test_lifecycle_stream_sees_payments_added_between_batches(spark, scratch):
+    data = catalogue([(1, "ALPHA")], {1: [1]})
+    data["patron"] = [{"customer_id": 1}, {"customer_id": 2}]
+    data["rental"] = [{"rental_id": 1, "rental_date": ts("2005-05-01 10:00:00"), "inventory_id": 10, "customer_id": 1}]
+    data["payment"] = [{"payment_id": 1, "customer_id": 1, "rental_id": 1, "amount": money("10.00")}]
+    t = load_tables(spark, write_tables(spark, data))
+    assert t.payment.count() == 1  # the bundle has listed the table's files
+    feed, out, ckpt = (os.path.join(scratch, name) for name in ("in", "out", "ckpt"))
+    t.rental.write.parquet(feed)
+    feeds.start_lifecycle_stream(t, feed, out, ckpt).awaitTermination()
+    late = t.payment.withColumn("payment_id", F.lit(2).cast("long")).withColumn("amount", F.lit("5.00").cast(t.payment.schema["amount"].dataType))
+    late.write.mode("append").parquet(f"{t.path}/payment.parquet")
+    new = t.rental.withColumn("rental_id", F.lit(2).cast("long")).withColumn("customer_id", F.lit(2).cast("long"))
+    new.write.mode("append").parquet(feed)
+    feeds.start_lifecycle_stream(t, feed, out, ckpt).awaitTermination()
+    assert {r.customer_id: r.lifetime_revenue for r in feeds.lifecycle_table(spark, out).collect()}[1] == 15.0

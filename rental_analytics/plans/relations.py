@@ -56,6 +56,12 @@ def payments(t: Tables, columns: Sequence[str] | None = None) -> DataFrame:
     return pay.select(*cols) if cols else pay
 
 
+def payments_where(t: Tables, condition, columns: Sequence[str]) -> DataFrame:
+    """Payments that meet ``condition``, one row per payment_id.  Repeats of a
+    payment are identical, so the condition filters the scan."""
+    return payments(t.replace(payment=t.payment.filter(condition)), ["payment_id", *columns])
+
+
 def copies(t: Tables) -> DataFrame:
     """Copies whose film exists: inventory_id, film_id, store_id, title."""
     return t.inventory.select("inventory_id", "film_id", "store_id").join(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_analytics.functions.dates import MICROS_PER_DAY, floor_div, micros_between
-from rental_analytics.plans.relations import payments, rentals
+from rental_analytics.plans.relations import payments_where, rentals, rentals_where
 from rental_analytics.sources.tables import Tables, load_tables
 
 
@@ -104,9 +104,9 @@ def film_availability_by_store_job(spark: SparkSession, path: str) -> DataFrame:
     return film_availability(load_tables(spark, path))
 
 
-def customer_balances(t: Tables, as_of, charge_replacement: bool = False) -> DataFrame:
-    """What each customer owes at ``as_of``: rental fees plus late fees minus
-    payments, exact.
+def customer_balances(t: Tables, as_of, charge_replacement: bool = False, customer_id=None) -> DataFrame:
+    """What each customer (or only ``customer_id``) owes at ``as_of``: rental
+    fees plus late fees minus payments, exact.
 
     Rentals count when dated up to ``as_of`` and their copy and film exist.
     The late fee is 1.00 per whole day a returned rental was kept beyond its
@@ -117,9 +117,11 @@ def customer_balances(t: Tables, as_of, charge_replacement: bool = False) -> Dat
     0.00.
     """
     when = F.lit(as_of).cast("timestamp_ntz")
+    asked = F.lit(True) if customer_id is None else F.col("customer_id") == F.lit(customer_id)
     films = t.film.select("film_id", "rental_rate", "rental_duration", "replacement_cost")
+    columns = ["rental_id", "customer_id", "inventory_id", "rental_date", "return_date"]
     charged = (
-        rentals(t, ["rental_id", "customer_id", "inventory_id", "rental_date", "return_date"])
+        (rentals(t, columns) if customer_id is None else rentals_where(t, asked, columns))
         .filter(F.col("rental_date") <= when)
         .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
         .join(films, "film_id")
@@ -136,14 +138,14 @@ def customer_balances(t: Tables, as_of, charge_replacement: bool = False) -> Dat
         F.sum(sum(charges[1:], charges[0])).cast("decimal(18,2)").alias("owed")
     )
     paid = (
-        payments(t, ["rental_id", "payment_id", "customer_id", "amount", "payment_date"])
-        .filter(F.col("payment_date") <= when)
+        payments_where(t, (F.col("payment_date") <= when) & asked, ["customer_id", "amount"])
         .groupBy("customer_id")
         .agg(F.sum("amount").cast("decimal(18,2)").alias("paid"))
     )
     balance = F.coalesce(F.col("owed"), F.lit(0)) - F.coalesce(F.col("paid"), F.lit(0))
     return (
-        t.patron.select("customer_id")
+        t.patron.filter(asked)
+        .select("customer_id")
         .join(owed, "customer_id", "left")
         .join(paid, "customer_id", "left")
         .select("customer_id", balance.cast("decimal(18,2)").alias("balance"))
@@ -175,9 +177,8 @@ def rewards_report(t: Tables, min_purchases: int, min_amount, today: dt.date) ->
     if min_amount is None or float(min_amount) <= 0:
         raise ValueError("min_amount must be greater than 0")
     first, last = reward_month(today)
-    in_month = payments(t, ["rental_id", "payment_id", "customer_id", "amount", "payment_date"]).filter(
-        F.to_date("payment_date").between(F.lit(first), F.lit(last))
-    )
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first, last + dt.timedelta(days=1)))
+    in_month = payments_where(t, (F.col("payment_date") >= start) & (F.col("payment_date") < end), ["customer_id", "amount"])
     qualified = (
         in_month.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_total"))

@@ -85,6 +85,24 @@ def running_total_before(
     return joined.withColumn(out, F.col(offset) + F.col(inside)).drop(offset, inside, level)
 
 
+def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """Add the columns named by ``sums`` (name: summed column): sums over the
+    group's rows up to and including this one.
+
+    ``order_cols`` are unique in a group and start with a timestamp; no key is
+    NULL.  One window covers a group's rows of one day, the other its days.
+    """
+    keys = [*group_cols, "_day"]
+    tagged = df.withColumn("_day", F.to_date(order_cols[0]))
+    days = tagged.groupBy(*keys).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    earlier = Window.partitionBy(*group_cols).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*keys, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in sums])
+    so_far = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    inside = tagged.withColumns({name: F.sum(c).over(so_far) for name, c in sums.items()})
+    joined = inside.join(offsets, keys).withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums})
+    return joined.drop("_day", *[f"_{name}" for name in sums])
+
+
 def percent_rank_by_histogram(
     df: DataFrame,
     value: str,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from rental_analytics.operators.topk import top_k_per_group
 from rental_analytics.plans.lifecycle import category_rental_counts
 from rental_analytics.plans.relations import copies, rentals
-from rental_analytics.session import work_path
+from rental_analytics.session import checkpointed, work_path
 from rental_analytics.sources.storage import create_table_as
 from rental_analytics.sources.tables import Tables, load_tables
 
@@ -117,17 +117,44 @@ def recommendation_candidates(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:
     return _scored(candidates).select("customer_id", "film_id", "category_id", "film_rentals", "rnk", "weight")
 
 
-def film_recommendations(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:
-    """Up to ``k`` recommendations per customer, numbered 1..k."""
-    best = top_k_per_group(
+def recommended_ids(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:
+    """The film and category ids of up to ``k`` recommendations per customer,
+    numbered 1..k."""
+    return top_k_per_group(
         recommendation_candidates(t, k),
         ["customer_id"],
         [F.col("weight").desc(), F.col("film_rentals").desc(), F.col("film_id"), F.col("category_id")],
         k,
         position="recommendation",
     )
+
+
+def recommendation_backtest(t: Tables, cutoff, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Recommend from the rentals before ``cutoff`` and count, per position, the
+    films that customers who came back rented from then on."""
+    columns = ["rental_id", "customer_id", "inventory_id"]
+    current = checkpointed(rentals(t, [*columns, "rental_date"]))
+    earlier = F.col("rental_date") < F.lit(cutoff).cast("timestamp_ntz")
+    later = checkpointed(watched_films(t.replace(current_rental=current.filter(~earlier))))
+    judged = recommended_ids(t.replace(current_rental=current.filter(earlier)), k).join(
+        later.select("customer_id").distinct(), "customer_id", "left_semi"
+    )
+    hits = judged.join(later.withColumn("hit", F.lit(True)), ["customer_id", "film_id"], "left")
+    counts = hits.groupBy(F.col("recommendation").cast("long").alias("recommendation")).agg(
+        F.count(F.lit(1)).alias("recommendations"), F.count("hit").alias("hits")
+    )
+    return counts.withColumn("hit_rate", F.col("hits") / F.col("recommendations"))
+
+
+def recommendation_backtest_job(spark: SparkSession, path: str, cutoff: str = "2006-07-01 00:00:00") -> DataFrame:
+    """Hit rate per position of recommendations made in the middle of 2006."""
+    return recommendation_backtest(load_tables(spark, path), cutoff)
+
+
+def film_recommendations(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Up to ``k`` recommendations per customer, numbered 1..k."""
     labelled = (
-        best.join(t.patron.select("customer_id", F.col("email").alias("customer")), "customer_id")
+        recommended_ids(t, k).join(t.patron.select("customer_id", F.col("email").alias("customer")), "customer_id")
         .join(t.film.select("film_id", F.col("title").alias("film")), "film_id")
         .join(t.category.select("category_id", F.col("name").alias("category")), "category_id", "left")
     )

@@ -22,6 +22,10 @@ LOG_BUCKET_RESOLUTION = 16
 NULL_BUCKET = -(10**6)
 
 
+#: Buckets for ``running_total_before`` over whole-number ids, at most 65,536 in each.
+ID_BUCKETS = (lambda c: F.shiftright(c, 16), lambda b: F.shiftright(b, 10), lambda b: F.shiftright(b, 10))
+
+
 def log_bucket(value: Column) -> Column:
     """An ordered bucket index for a numeric value.
 

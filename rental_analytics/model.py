@@ -232,6 +232,33 @@ FILM_DEFAULTS: dict[str, object] = {
     "rating": "G",
 }
 
+#: Declared constant defaults per table; ``last_update`` and ``create_date``
+#: default to the load time.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {"film": FILM_DEFAULTS, "patron": {"activebool": True}}
+
+#: Dump files whose columns differ from a base table: addresses come with city
+#: and country in files of their own.
+DUMP_SCHEMAS: dict[str, T.StructType] = {
+    "address": _schema(
+        ("address_id", LONG, False),
+        ("address", STR, False),
+        ("address2", STR, True),
+        ("district", STR, False),
+        ("city_id", LONG, False),
+        ("postal_code", STR, True),
+        ("phone", STR, False),
+        ("last_update", TS, False),
+    ),
+    "city": _schema(("city_id", LONG, False), ("city", STR, False), ("country_id", LONG, False), ("last_update", TS, False)),
+    "country": _schema(("country_id", LONG, False), ("country", STR, False), ("last_update", TS, False)),
+    "language": _schema(("language_id", LONG, False), ("name", STR, False), ("last_update", TS, False)),
+}
+
+#: Payments per staff member and day.
+TAKINGS_SCHEMA = _schema(
+    ("staff_id", LONG, False), ("day", DATE, False), ("store_id", LONG, True), ("payments", LONG, False), ("takings", MONEY_SUM, False)
+)
+
 #: Lifecycle output table, with arrays as real arrays.
 LIFECYCLE_SCHEMA = _schema(
     ("customer_id", LONG, False),

@@ -20,7 +20,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_analytics.functions.ranking import running_total_before
+from rental_analytics.functions.ranking import ID_BUCKETS, running_total_before
 from rental_analytics.operators.topk import top_k_per_group
 from rental_analytics.plans.relations import rentals
 from rental_analytics.session import checkpointed
@@ -51,11 +51,7 @@ def dense_index(ids: DataFrame, col: str, out: str) -> DataFrame:
     as the int ids ALS needs; the count runs over ordered id ranges, so no
     window holds more than 65,536 ids."""
     distinct = ids.select(col).distinct().withColumn("_one", F.lit(1))
-    numbered = running_total_before(
-        distinct, [col], "_one", (),
-        [lambda c: F.shiftright(c, 16), lambda b: F.shiftright(b, 10), lambda b: F.shiftright(b, 10)],
-        out=out,
-    )
+    numbered = running_total_before(distinct, [col], "_one", (), ID_BUCKETS, out=out)
     return numbered.select(col, F.col(out).cast("int").alias(out))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rental_analytics.functions.dates import floor_div, wall_micros
 from rental_analytics.functions.ranking import running_total_before
 from rental_analytics.model import (
-    FILM_DEFAULTS,
+    COLUMN_DEFAULTS,
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     RATINGS,
@@ -174,31 +174,31 @@ def assign_ids(
     start_after: Column,
     order_cols: Sequence[str],
     id_col: str = "new_id",
+    buckets: Sequence[Callable[[Column], Column]] = (_minutes, lambda m: floor_div(m, 1440)),
 ) -> DataFrame:
     """Give ``new`` rows consecutive ids start_after + 1, + 2, ... in the order
     of ``order_cols`` (which must be unique).
 
-    The running count comes from ordered buckets (minutes, then days, of the
-    first, timestamp, order column), so no window holds more than one
-    minute's rows."""
-    buckets = [_minutes, lambda m: floor_div(m, 1440)]
+    The running count comes from ordered ``buckets`` of the first order column:
+    minutes, then days, of a timestamp, so that no window holds more than one
+    minute's rows, or ID_BUCKETS for a whole number."""
     counted = running_total_before(new.withColumn("_one", F.lit(1)), list(order_cols), "_one", (), buckets, out="_before")
     return counted.withColumn(id_col, start_after.cast("long") + F.lit(1) + F.col("_before").cast("long")).drop(
         "_one", "_before"
     )
 
 
-def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
-    """Full rows of ``table``: omitted columns take their declared default
-    (``last_update`` takes ``now``) or NULL; given columns, NULLs included,
-    stay as they are."""
+def apply_defaults(df: DataFrame, table: str, now, keep: Sequence[str] = ()) -> DataFrame:
+    """Full rows of ``table``, after the columns to ``keep`` besides: omitted
+    columns take their declared default (``last_update`` and ``create_date``
+    take ``now``) or NULL; given columns, NULLs included, stay as they are."""
     schema = SCHEMAS[table]
-    defaults = dict(FILM_DEFAULTS) if table == "film" else {}
-    cols = []
+    defaults = COLUMN_DEFAULTS.get(table, {})
+    cols = [F.col(c) for c in keep]
     for f in schema.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        elif f.name == "last_update":
+        elif f.name in ("last_update", "create_date"):
             cols.append(F.lit(now).cast(f.dataType).alias(f.name))
         elif f.name in defaults:
             cols.append(F.lit(defaults[f.name]).cast(f.dataType).alias(f.name))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rental_analytics.functions.text import array_text, parse_array_text
+from rental_analytics.model import DUMP_SCHEMAS, SCHEMAS
 
 NULL_TOKEN = "\\N"
 END_MARKER = "\\."
@@ -87,6 +88,19 @@ def _parse_field(raw: Column, dtype: T.DataType) -> Column:
     return F.when(raw == F.lit(NULL_TOKEN), F.lit(None).cast(dtype)).otherwise(value)
 
 
+def read_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """The address table from the dump files ``address``, ``city`` and
+    ``country`` under ``folder``; an unknown city or country gives NULLs."""
+    address, city, country = (read_dump(spark, f"{folder}/{name}", DUMP_SCHEMAS[name]) for name in ("address", "city", "country"))
+    named = address.join(city.drop("last_update"), "city_id", "left").join(country.drop("last_update"), "country_id", "left")
+    return named.select(*SCHEMAS["address"].fieldNames())
+
+
+def read_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Languages from a dump file, without the blanks that pad their names."""
+    return read_dump(spark, path, DUMP_SCHEMAS["language"]).withColumn("name", F.rtrim("name"))
+
+
 def read_dump(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load dump files under ``path`` as a typed table.
 

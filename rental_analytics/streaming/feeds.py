@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over the rental feed.
+"""Structured Streaming jobs over the rental and payment feeds.
 
-Both jobs read the feed as a file stream and do their work in
+The rental jobs read the feed as a file stream and do their work in
 ``foreachBatch``, because the state they keep (current rentals, and a
 lifecycle table with global tiers) is a whole table rather than a
 per-key aggregate.  Exactly-once results come from three properties:
@@ -19,13 +19,15 @@ No watermark is used: late rows must be folded in, never dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, SCHEMAS
+from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, MONEY_SUM, SCHEMAS, TAKINGS_SCHEMA
 from rental_analytics.plans import incremental as inc
+from rental_analytics.session import work_path
 from rental_analytics.sources.ingest import merge_rental_feed, read_rental_state
 from rental_analytics.sources.storage import path_exists, read_snapshot, version_name, versions, write_snapshot
-from rental_analytics.sources.tables import Tables
+from rental_analytics.sources.tables import Tables, load_tables
 
 
 def rental_feed_glob(path: str) -> str:
@@ -42,8 +44,9 @@ def rental_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None, name: str) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, trigger: str | None, name: str, mode: str = "append") -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).queryName(name)
+    writer = writer.outputMode(mode)
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -103,6 +106,44 @@ def start_lifecycle_stream(
     return _start(rental_stream(spark, source, files_per_batch), refresh, checkpoint, trigger, "customer_lifecycle")
 
 
+def start_takings_stream(
+    t: Tables, source: str, table: str, checkpoint: str, trigger: str | None = None, files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Keep the takings per staff member and day at ``table`` current from the
+    payment feed under ``source``.
+
+    The stream's state holds every payment id, so that a payment repeated after
+    years still counts once, and the total of each day; late payments are added
+    to their day.  With many payments, choose Spark's RocksDB state store.
+    """
+    reader = t.spark.readStream.schema(SCHEMAS["payment"]).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    takings = (
+        reader.parquet(source)
+        .dropDuplicates(["payment_id"])
+        .groupBy("staff_id", F.to_date("payment_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("takings"))
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch_id + 1 not in versions(batch.sparkSession, table):
+            staff = t.reopened().staff.select("staff_id", "store_id")
+            write_snapshot(batch.join(staff, "staff_id", "left").select(*TAKINGS_SCHEMA.fieldNames()), table, batch_id + 1)
+
+    return _start(takings, write, checkpoint, trigger, "daily_takings", "complete")
+
+
+def daily_takings_stream_job(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the payment feed of ``path`` into a fresh table of daily takings
+    (all available files, then stop) and return the table."""
+    folder = work_path(spark, "daily_takings_stream")
+    source = f"{path.rstrip('/')}/payment*.parquet"
+    start_takings_stream(load_tables(spark, path), source, f"{folder}/takings", f"{folder}/checkpoint").awaitTermination()
+    stored = read_snapshot(spark, f"{folder}/takings", TAKINGS_SCHEMA)
+    return spark.createDataFrame([], TAKINGS_SCHEMA) if stored is None else stored
+
+
 def lifecycle_table(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete lifecycle snapshot kept by the stream."""
     return read_snapshot(spark, f"{folder.rstrip('/')}/lifecycle", LIFECYCLE_INCREMENTAL_SCHEMA)

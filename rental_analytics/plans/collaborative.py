@@ -4,8 +4,8 @@ counts.
 
 ALS learns a factor vector per customer and per film from the (customer,
 film, rentals) triples; a film's score for a customer is the dot product.
-Spark trains it in blocks of customers and films, so neither a customer x
-film product nor pairs of films are ever materialised.
+Spark trains it in blocks of customers and films.  Recommending scores every
+film for every customer, block by block, and keeps each customer's best.
 
 Unseen films only: the model's top ``k + s`` films of a customer who has seen
 ``s`` films always hold ``k`` unseen ones (when that many exist).  Customers

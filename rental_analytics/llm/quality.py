@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from rental_analytics.llm.common import documents, fresh, let, stored, words
 
-#: Measures with an upper limit, and the least spread assumed for each, so that
-#: a source whose texts are all alike does not reject a slightly different one.
-MEASURES = {"marks_per_word": 0.1, "upper_share": 0.05, "repeat_share": 0.06, "dup_line_share": 0.1}
+#: Measures with an upper limit, and how far each limit lies above the upper
+#: quartile at least, so that a source whose texts are all alike does not reject
+#: a slightly different one.
+MEASURES = {"marks_per_word": 0.1, "symbols_per_word": 0.1, "upper_share": 0.05, "repeat_share": 0.06, "dup_line_share": 0.1}
 
-#: A limit is the upper quartile plus this many interquartile ranges.
+#: A limit is the upper quartile plus this many interquartile ranges, or plus
+#: the measure's least margin if that is more.
 SPREADS = 5.0
 
 #: A source with fewer texts than this takes the limits of its language.
@@ -89,6 +91,7 @@ def measures(text: Column) -> Column:
             c["n_repeat_words"].alias("n_repeat_words"),
             ((c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEAT_PERCENT * c["n_words"])).alias("base_failed"),
             share(c["marks"], c["n_words"]).alias("marks_per_word"),
+            share(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
             share(c["upper"], c["word_chars"]).alias("upper_share"),
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_share"),
             share(c["lines"]["dup"], c["lines"]["n"]).alias("dup_line_share"),
@@ -112,8 +115,8 @@ def limits(groups: DataFrame) -> DataFrame:
 
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") >= OWN_LIMITS_ROWS, F.col(measure)).otherwise(F.col(f"whole_{measure}"))
-        spread = F.greatest(quantile(sketch, 0.75) - quantile(sketch, 0.25), F.lit(MEASURES[measure]))
-        return (quantile(sketch, 0.75) + SPREADS * spread).alias(measure)
+        margin = F.greatest(SPREADS * (quantile(sketch, 0.75) - quantile(sketch, 0.25)), F.lit(MEASURES[measure]))
+        return (quantile(sketch, 0.75) + margin).alias(measure)
 
     return groups.join(merged, F.col("lang").eqNullSafe(F.col("whole_lang"))).select(
         F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), F.struct(*map(limit, MEASURES)).alias("limits")

@@ -81,6 +81,18 @@ def test_quality_limits_reject_what_stands_out(make_docs, odd_docs):
     assert quality.keep_good(odd_docs.limit(0)).count() == 0
 
 
+def test_quality_limits_reject_moderate_marks_and_symbols(make_docs):
+    rng = random.Random(6)
+    words = lambda: [f"word{rng.randrange(999)}" for _ in range(50)]
+    plain = [" ".join(words()) + "." for _ in range(150)]
+    # Up to one comma a word, so that only the symbols stand out.
+    listed = [" ".join(w + "," * (rng.random() < i / 150) for w in words()) for i in range(150)]
+    # Both noisy texts are made up: a bar after every second word.
+    noisy = [re.sub(r"(\S+ \S+) ", r"\1 | ", " ".join(words())) for _ in range(2)]
+    docs = make_docs([*plain, *listed, *noisy], sources=["plain"] * 150 + ["listed"] * 150 + ["plain", "listed"])
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(300))
+
+
 def test_mixture_keeps_all_and_lifts_rare_sources(make_docs, odd_docs):
     sources = ["big"] * 900 + ["small"] * 60 + [None] * 40
     docs = make_docs([f"text {i} of ten words or so it may be" for i in range(1000)], sources=sources)

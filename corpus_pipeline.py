@@ -15,6 +15,9 @@ from rental_analytics.llm.quality import keep_good
 from rental_analytics.llm.secret_scan import redact
 from rental_analytics.llm.tokens import default_model, encode
 
+#: Documents this similar, in percent, are one document to a model.
+SIMILARITY = 80
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents within the limits of their language and source."""
@@ -23,7 +26,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, SIMILARITY)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

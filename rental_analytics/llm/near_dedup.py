@@ -2,7 +2,8 @@
 
 Two small collections of band values, LEFT and RIGHT, are computed per text, and
 every pair of one from each is a table key: 20 bands of 3 hashes give 100 keys
-of 6, for which separate bands would take 600 hashes.  Texts that share a key are
+of 6, for which separate bands would take 600 hashes.  A lower similarity takes
+more bands, so that equally few links are missed.  Texts that share a key are
 candidates; a link needs a Jaccard similarity of whole shingle sets.
 
 Groups may hold a large part of all documents, so candidates are not paired off
@@ -14,6 +15,8 @@ after that are compared with each other.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,21 +25,28 @@ from pyspark.sql import functions as F
 from rental_analytics.llm.common import documents, map_blocks, stored
 from rental_analytics.llm.shingles import Shingler, minhash, seeds
 
-#: Band values in each collection, and hashes in each band value.  A pair of
-#: similarity 0.85 shares a key with probability 0.9998.
-BANDS = 10
+#: Hashes in each band value.
 BAND_HASHES = 3
 
-#: Least similarity of a link, in percent.
+#: Greatest probability that a pair just similar enough shares no band value of
+#: one collection; it misses all keys with at most twice that.
+MISS = 0.0001
+
+#: Least similarity of a link, in percent, unless another is asked for.
 SIMILARITY = 85
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def band_count(similarity: int) -> int:
+    """Band values in each collection that keep to MISS: 10 for 85 percent, 13 for 80."""
+    return 1 if similarity >= 100 else math.ceil(math.log(MISS) / math.log(1 - (similarity / 100) ** BAND_HASHES))
+
+
+def signatures(docs: DataFrame, n_bands: int) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): the size and digest of its
-    shingle set, and its band values, LEFT ones first."""
+    shingle set, and its band values, ``n_bands`` LEFT ones first."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shingler, family = Shingler(), seeds(2 * BANDS * BAND_HASHES)
+        shingler, family = Shingler(), seeds(2 * n_bands * BAND_HASHES)
         sizes, digests, bands = [], [], []
         for text in batch.column("text"):
             hashes = shingler.hashes(text.as_py())
@@ -86,44 +96,45 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(downward.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
     joined = pairs.join(side("a"), "a").join(side("b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - common
-    return joined.filter(100 * common >= SIMILARITY * either).select("a", "b")
+    return joined.filter(100 * common >= similarity * either).select("a", "b")
 
 
-def _typical(sets: DataFrame) -> DataFrame:
+def _typical(sets: DataFrame, similarity: int) -> DataFrame:
     """Texts that may have a partner, with the share of shingles nobody else has."""
     single = sets.select("doc_id", F.explode_outer("shingles").alias("h")).groupBy("h").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
     own = single.filter("n = 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("own"))
     size = F.size("shingles")
     counted = sets.select("doc_id", size.alias("n")).join(own, "doc_id", "left").fillna(0, ["own"])
-    return counted.filter(f"100 * (n - own) >= {SIMILARITY} * n").select("doc_id", "n", "own")
+    return counted.filter(f"100 * (n - own) >= {similarity} * n").select("doc_id", "n", "own")
 
 
-def duplicate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def duplicate_links(docs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """Links that connect the similar texts among ``nodes`` (signatures of
     distinct shingle sets); ``docs`` has their texts."""
+    n_bands = band_count(similarity)
     bands = nodes.select("doc_id", F.posexplode("bands").alias("i", "v"))
     shared = bands.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     bands = stored(bands.join(shared, ["i", "v"], "left_semi"), "shared-bands")
-    left = bands.filter(f"i < {BANDS}").select("doc_id", F.col("i").alias("l"), F.col("v").alias("u"))
-    right = bands.filter(f"i >= {BANDS}").select("doc_id", F.col("i").alias("r"), "v")
+    left = bands.filter(f"i < {n_bands}").select("doc_id", F.col("i").alias("l"), F.col("v").alias("u"))
+    right = bands.filter(f"i >= {n_bands}").select("doc_id", F.col("i").alias("r"), "v")
     keys = left.join(right, "doc_id").select("doc_id", "l", "r", F.xxhash64("l", "u", "r", "v").alias("key"))
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     keys = stored(keys.join(common, "key", "left_semi"), "candidate-keys")
 
     sets = stored(shingle_sets(docs.join(stored(keys.select("doc_id").distinct(), "candidates"), "doc_id", "left_semi")), "shingle-sets")
     sets = sets.dropDuplicates(["doc_id"])
-    alive = stored(_typical(sets), "typical")
+    alive = stored(_typical(sets, similarity), "typical")
     sets = sets.join(alive, "doc_id", "left_semi")
     keys = keys.join(alive, "doc_id")
     hubs = keys.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("n"), "doc_id"))["doc_id"].alias("a"))
     first = keys.join(hubs, "key").filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(first, sets), "hub-links")
+    links = stored(_verified(first, sets, similarity), "hub-links")
 
     roots = components(links)
     placed = alive.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n", "own", F.coalesce("root", "doc_id").alias("root"))
@@ -134,32 +145,33 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     x, y = open_keys.alias("x"), open_keys.alias("y")
     # A pair is taken at the first LEFT and RIGHT band it shares only.
     equal = lambda i: F.get("x.bands", F.lit(i)) == F.get("y.bands", F.lit(i))
-    first_shared = lambda low: F.coalesce(*[F.when(equal(i), i) for i in range(low, low + BANDS)])
-    here = (first_shared(0) == F.col("x.l")) & (first_shared(BANDS) == F.col("x.r"))
+    first_shared = lambda low: F.coalesce(*[F.when(equal(i), i) for i in range(low, low + n_bands)])
+    here = (first_shared(0) == F.col("x.l")) & (first_shared(n_bands) == F.col("x.r"))
     # Shingles of their own are missing from the common part and add to the whole.
-    bound = f"100 * least(x.n - x.own, y.n - y.own) >= {SIMILARITY} * greatest(x.n + y.own, y.n + x.own)"
+    bound = f"100 * least(x.n - x.own, y.n - y.own) >= {similarity} * greatest(x.n + y.own, y.n + x.own)"
     fits = f"x.doc_id < y.doc_id AND x.root <> y.root AND {bound}"
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & F.expr(fits) & here)
     rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    return links.union(_verified(rest, sets))
+    return links.union(_verified(rest, sets, similarity))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
+    Texts whose shingle sets are similar by ``similarity`` percent are linked.
     ``component_id`` is the smallest doc_id reachable over links; only that
     document is kept.  NULL, empty and wordless texts are linked with nothing.
     Rows that share a doc_id are one document; a row without a doc_id is never
     linked and always kept.  Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    rows = stored(signatures(docs), "signatures")
+    rows = stored(signatures(docs, band_count(similarity)), "signatures")
     worded = rows.filter("n > 0 AND doc_id IS NOT NULL")
     classes = stored(worded.groupBy("digest", "n").agg(F.min("doc_id").alias("first")), "equal-sets")
     nodes = worded.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     nodes = stored(nodes, "distinct-sets")
     same = worded.join(classes, ["digest", "n"]).filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    roots = components(duplicate_links(docs, nodes).union(same))
+    roots = components(duplicate_links(docs, nodes, similarity).union(same))
     component = F.coalesce("root", "doc_id")
     return rows.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
@@ -169,9 +181,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group, and the same columns."""
-    dropped = stored(near_duplicates(docs).filter("NOT kept").select("doc_id").distinct(), "dropped")
+    dropped = stored(near_duplicates(docs, similarity).filter("NOT kept").select("doc_id").distinct(), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

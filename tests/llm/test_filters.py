@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 from rental_analytics.llm import licenses, mixing, near_dedup, quality
 
 BLANK = r"[ \t-\r]+"
@@ -15,11 +16,11 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_components(texts):
+def brute_components(texts, similarity=85):
     sets, root = [shingles(t) for t in texts], list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]):
                 a, b = root[i], root[j]
                 root = [min(a, b) if r in (a, b) else r for r in root]
     return {i: (len(sets[i]), root[i]) for i in range(len(texts))}
@@ -41,6 +42,19 @@ def test_near_duplicates_equal_all_pairs(make_docs):
     assert found == brute_components(texts)
 
 
+def test_corpus_keeps_one_of_texts_similar_by_four_fifths(spark, make_docs):
+    rng = random.Random(9)
+    texts = []
+    for changed in (3, 4, 5, 6) * 5:  # similarities from 0.75 to 0.87
+        base = [f"w{rng.randrange(10**6)}" for _ in range(204)]
+        copy = [f"x{i}" if i % 30 == 10 and i < 30 * changed else w for i, w in enumerate(base)]
+        texts += [" ".join(base), " ".join(copy)]
+    expected = {root for _, root in brute_components(texts, 80).values()}
+    assert len(expected) < len({root for _, root in brute_components(texts).values()})
+    kept = corpus_pipeline.near_duplicates(spark, make_docs(texts), "")
+    assert {r.doc_id for r in kept.collect()} == expected
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     kept = near_dedup.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == 6

@@ -1,59 +1,55 @@
 """Licence scans by canonical digest.
 
-Texts that differ only in case, punctuation, line layout, copyright lines or
-British and American spelling have the same digest.  The digests of a whole
+Texts that differ only in case, punctuation, line layout, copyright lines, a
+short licence's title or British and American spelling have the same digest.  The digests of a whole
 document and of each of its lines are joined with those of known licences.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_analytics.llm.common import documents, let, stored
 
+#: Whole licence texts, in files named after the licence; what follows a ~ tells
+#: its wordings apart.
+TEXTS = Path(__file__).parent / "license_texts"
+
+#: How a one-line notice names each licence.
+TITLES = {
+    "MIT": ["the MIT License", "MIT"],
+    "ISC": ["the ISC License"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
+    "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"],
+    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU General Public License v2.0"],
+    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU General Public License v3.0"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1"],
+    "LGPL-3.0": ["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0"],
+    "MPL-2.0": ["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"],
+    "CC-BY-4.0": ["CC BY 4.0"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0"],
+}
+NOTICES = ["Licensed under {}.", "Released under {}.", "Distributed under {}."] + [f"This {x} is licensed under {{}}." for x in ("work", "project", "software")]
+
 #: Known licence texts and notices, by licence name.
-KNOWN = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    ),
+KNOWN = [(path.stem.split("~")[0], path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))] + [
+    (name, notice.format(title)) for name, titles in TITLES.items() for title in titles for notice in NOTICES
 ]
 
 #: Spellings treated as one, as (pattern, replacement) on lower-case text.
-SPELLINGS = [("licenc", "licens"), (r"our\b", "or"), ("dgement", "dgment"), (r"is(e[ds]?|ing|ations?)\b", "iz$1"), ("&", " and ")]
+SPELLINGS = [("licenc", "licens"), (r"our\b", "or"), ("dgement", "dgment"), (r"is(e[ds]?|ing|ations?)\b", "iz$1"), ("&", " and "), ("https://", "http://")]
 
 #: Lines naming a copyright holder, which differ between copies of a licence.
 COPYRIGHT_LINE = r"^\s*(copyright\s*(\(c\)|©|\d{4})|\(c\)\s*\d{4}|©)"
 
+#: What copies of a short licence may have before its text, in canonical form.
+HEADING = r"^(?:(?:(?:the )?(?:(?:mit|isc|bsd|expat|new|revised|modified|simplified|[23] clause) )+license(?: (?:mit|isc|expat|bsd [23] clause))?|all rights reserved) )+"
+
 
 def canonical(text: Column) -> Column:
     """The text's lines as lower-case words with single spaces, without copyright lines."""
@@ -65,9 +61,9 @@ def canonical(text: Column) -> Column:
 
 
 def _digests(text: Column) -> Column:
-    """Digests of the whole text and of each line, without those of nothing."""
+    """Digests of the whole text after its heading and of each line, without those of nothing."""
     lines = F.filter(F.transform(F.split(canonical(text), "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    hashed = let(lines, lambda x: F.array_union(F.array(F.array_join(x, " ")), x))
+    hashed = let(lines, lambda x: F.array_union(F.array(F.regexp_replace(F.array_join(x, " "), HEADING, "")), x))
     return F.transform(F.filter(hashed, lambda x: x != ""), lambda x: F.sha2(x, 256))
 
 

@@ -127,3 +127,15 @@ def test_licences_match_whole_texts_in_any_layout(spark, make_docs, odd_docs):
     found = licenses.scan(make_docs(texts), licenses.known_licenses(spark))
     assert {r.doc_id: r.licenses for r in found.collect()} == {0: ["MIT"], 1: [], 2: ["MIT"], 3: []}
     assert licenses.scan(odd_docs, licenses.known_licenses(spark)).count() == 5
+
+
+def test_complete_licence_files_are_found(spark, make_docs):
+    whole = {name: text for name, text in licenses.KNOWN if len(text) > 500}
+    # The holder is made up for the test.
+    holder = "\n\nCopyright (c) 2021, Some Holder\nAll rights reserved.\n\n"
+    titles = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+    names = [*titles, "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [titles[n] + holder + whole[n] if n in titles else whole[n].replace("\n", "\n\n  ") for n in names]
+    texts += ["The MIT License (MIT)" + holder + whole["MIT"], "MIT License"]
+    found = licenses.scan(make_docs(texts), licenses.known_licenses(spark))
+    assert {r.doc_id: r.licenses for r in found.collect()} == dict(enumerate([[n] for n in [*names, "MIT"]] + [[]]))

@@ -5,8 +5,8 @@ length under a language is the sum of its bytes' costs: a byte seen after the
 longest known context costs what its frequency there says; one not seen pays
 for an escape and is looked up after the context shortened by a byte, down to
 equal chances for all bytes.  The language with the shortest code is predicted.
-The counts are frozen after training, so the cost of every byte after every
-context is computed once, and a text takes two table look-ups a byte.
+The counts are frozen after training, so the cost of every sequence seen in any
+language is computed once, and most bytes take one look-up.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_analytics.llm.common import documents, map_blocks, stored, widened
@@ -23,9 +23,6 @@ from rental_analytics.llm.common import documents, map_blocks, stored, widened
 #: Bytes of context at most; a context and its next byte fit in 32 bits.
 ORDER = 3
 
-#: Contexts of two and three bytes kept for each language, the most frequent ones.
-MAX_CONTEXTS = 4000
-
 #: Predicted for texts without a letter, and by a model without languages.
 UNDETERMINED = "und"
 
@@ -59,89 +56,89 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return map_blocks(known, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame) -> list[tuple[str, np.ndarray]]:
-    """The context trees: per language, rows of (order, context, byte, count).
+def train(texts: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Per language, its four-byte sequences in ascending order and their counts.
 
-    All labelled texts are counted; the trees keep every context of up to one
-    byte and the ``MAX_CONTEXTS`` most frequent longer ones, which bounds what
-    reaches the driver.
+    All labelled texts are counted and every sequence is kept; the counts of
+    shorter contexts follow from them.
     """
-    grams = stored(count_grams(texts), "byte-grams")
-    orders = F.array(*[F.struct(F.lit(k).alias("order"), F.lit((1 << 8 * k) - 1).alias("mask")) for k in range(ORDER + 1)])
-    # One row per language and context, with the counts of the bytes after it.
-    contexts = (
-        grams.select("lang", "gram", "n", F.explode(orders).alias("o"))
-        .groupBy("lang", F.col("o.order").alias("order"), F.shiftright("gram", 8).bitwiseAND(F.col("o.mask")).alias("context"), F.col("gram").bitwiseAND(255).alias("byte"))
-        .agg(F.sum("n").alias("n"))
-        .groupBy("lang", "order", "context")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("bytes"))
-    )
-    frequent = Window.partitionBy("lang", "order").orderBy(F.desc("total"), "context")
-    kept = contexts.withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= MAX_CONTEXTS)
-    rows = kept.select("lang", "order", "context", F.explode("bytes").alias("b")).select("lang", "order", "context", "b.*").toArrow()
-    langs = np.array(rows["lang"].to_pylist(), dtype=object)
-    table = np.column_stack([rows[c].to_numpy().astype(np.int64) for c in ("order", "context", "byte", "n")])
-    return [(lang, table[langs == lang]) for lang in sorted(set(langs))]
-
-
-def _fill(bits: np.ndarray, states: dict, tree: np.ndarray) -> None:
-    """The cost in bits of each byte after each context, for one language."""
-    counts = {}
-    for order, context, byte, n in tree.tolist():
-        counts.setdefault((order, context), ([], []))[0].append(byte)
-        counts[order, context][1].append(n)
-    for (order, context), i in states.items():
-        shorter = bits[states[order - 1, context & ((1 << 8 * (order - 1)) - 1)]] if order else np.full(256, 8.0)
-        if (order, context) not in counts:
-            bits[i] = shorter
-            continue
-        seen, n = counts[order, context]
-        whole = sum(n) + len(seen)
-        bits[i] = shorter + np.log2(whole / len(seen))
-        bits[i][seen] = np.log2(whole / np.array(n))
-
-
-def cost_tables(trees: list[tuple[str, np.ndarray]]) -> dict:
-    """The languages, all their contexts, and every byte's cost after each."""
-    contexts = sorted({(0, 0)} | {(int(o), int(c)) for _, tree in trees for o, c in np.unique(tree[:, :2], axis=0)})
-    states = {key: i for i, key in enumerate(contexts)}
-    bits = np.zeros((len(states), 256, len(trees)), dtype=np.float32)
-    for k, (_, tree) in enumerate(trees):
-        _fill(bits[:, :, k], states, tree)
-    return {"langs": [lang for lang, _ in trees], "contexts": contexts, "bits": bits}
+    rows = stored(count_grams(texts), "byte-grams").toArrow()
+    langs = rows["lang"].combine_chunks().dictionary_encode()
+    names, of = langs.dictionary.to_pylist(), langs.indices.to_numpy()
+    grams, n = rows["gram"].to_numpy().astype(np.uint32), rows["n"].to_numpy()
+    order = np.lexsort((grams, of))
+    grams, n, ends = grams[order], n[order], np.cumsum(np.bincount(of, minlength=len(names)))
+    return sorted(zip(names, np.split(grams, ends[:-1]), np.split(n, ends[:-1])), key=lambda tree: tree[0]) if names else []
+
+
+def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``wanted`` values, and which of them are there."""
+    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    return at, sorted_values[at] == wanted
+
+
+def cost_tables(trees: list[tuple[str, np.ndarray, np.ndarray]]) -> dict:
+    """The languages and, per length of context, the sequences seen in any of them
+    with their costs in bits, and the contexts with the costs of an escape."""
+    levels = []
+    for order in range(ORDER + 1 if trees else 0):
+        mask = np.uint32((1 << 8 * (order + 1)) - 1)
+        grams = np.unique(np.concatenate([np.unique(g & mask) for _, g, _ in trees]))
+        contexts = np.unique(grams >> 8)
+        escapes = np.zeros((len(contexts), len(trees)), dtype=np.float32)
+        if order:
+            shorter = levels[-1]
+            bits = shorter["bits"][_find(shorter["grams"], grams & (mask >> 8))[0]]
+        else:
+            bits = np.full((len(grams), len(trees)), 8, dtype=np.float32)
+        of = np.searchsorted(contexts, grams >> 8)
+        for k, (_, full, counts) in enumerate(trees):
+            own, place = np.unique(full & mask, return_inverse=True)
+            n = np.bincount(place, weights=counts)
+            context = np.searchsorted(contexts, own >> 8)
+            seen = np.bincount(context, minlength=len(contexts))
+            whole = np.bincount(context, weights=n, minlength=len(contexts)) + seen
+            known = seen > 0
+            escapes[known, k] = np.log2(whole[known] / seen[known])
+            bits[:, k] += escapes[of, k]
+            bits[np.searchsorted(grams, own), k] = np.log2(whole[context] / n)
+        levels.append({"grams": grams, "bits": bits, "contexts": contexts, "escapes": escapes})
+    return {"langs": [tree[0] for tree in trees], "levels": levels}
 
 
 class Model:
-    """Code lengths of texts under the context trees of several languages.
-
-    ``tables`` comes from :func:`cost_tables` and keeps what is derived from it,
-    so that a Python process derives it once.
-    """
+    """Code lengths of texts under the context trees of several languages, from
+    the tables of :func:`cost_tables`."""
 
     def __init__(self, tables: dict):
-        self.langs, self.bits = tables["langs"], tables["bits"]
-        if "state" not in tables:
-            # For every three bytes, the longest known context they end in.
-            state = np.zeros(1 << 8 * ORDER, dtype=np.int32)
-            for i, (order, context) in enumerate(tables["contexts"]):  # shorter contexts come first
-                state.reshape(-1, 1 << 8 * order)[:, context] = i
-            tables["state"] = state
-        self.state = tables["state"]
+        self.langs, self.levels = tables["langs"], tables["levels"]
+
+    def _lengths(self, grams: np.ndarray) -> np.ndarray:
+        """The summed cost of the last byte of each sequence, per language."""
+        lengths = np.zeros(len(self.langs))
+        for order in range(ORDER, -1, -1):
+            level = self.levels[order]
+            at, seen = _find(level["grams"], grams)
+            lengths += level["bits"][at[seen]].sum(axis=0, dtype=np.float64)
+            grams = grams[~seen]
+            if not len(grams):
+                return lengths
+            at, known = _find(level["contexts"], grams >> 8)
+            lengths += level["escapes"][at[known]].sum(axis=0, dtype=np.float64)
+            grams = grams & np.uint32((1 << 8 * order) - 1)
+        return lengths + 8.0 * len(grams)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of probability; ties go to the first by name."""
         if not text or not self.langs or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         grams = _grams(np.frombuffer(text.encode(), np.uint8))
-        lengths = np.zeros(len(self.langs))
-        for i in range(0, len(grams), 1 << 16):
-            part = grams[i : i + (1 << 16)]
-            lengths += self.bits[self.state[part >> 8], part & 255].sum(axis=0, dtype=np.float64)
+        lengths = sum(self._lengths(grams[i : i + (1 << 16)]) for i in range(0, len(grams), 1 << 16))
         best = int(lengths.argmin())
         return self.langs[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
-def predict(docs: DataFrame, trees: list[tuple[str, np.ndarray]], keep: list[str]) -> DataFrame:
+def predict(docs: DataFrame, trees: list[tuple[str, np.ndarray, np.ndarray]], keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs`` (numbers or text) with ``lang_pred`` and ``score``.
 
     Only ``text`` is read for the prediction, whole.  Rows stay as they are,

@@ -40,6 +40,17 @@ def test_languages_are_told_apart(make_docs, odd_docs):
     assert language_id.predict(odd_docs, [], ["doc_id"]).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_languages_with_many_contexts(make_docs):
+    rng = random.Random(2)
+    # Random letters, made up to have more contexts than prose has.
+    letters = [chr(c) for c in range(33, 127)]
+    texts = ["".join(rng.choices(letters, k=3000)) for _ in range(20)] + ["plain words of a text " * 9] * 5
+    trees = language_id.train(make_docs(texts, ["xx"] * 20 + ["yy"] * 5))
+    assert len({int(g) >> 8 & 0xFFFF for g in trees[0][1]}) > 4000
+    model = language_id.Model(language_id.cost_tables(trees))
+    assert [model.predict(t)[0] for t in texts] == ["xx"] * 20 + ["yy"] * 5
+
+
 def test_conversations_read_back_from_windows(spark):
     rng = random.Random(4)
     # All turns are made up; some say control strings.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,13 +60,20 @@ def widened(df: DataFrame, keep: list[str], new: str) -> StructType:
     return StructType(df.select(*keep).schema.fields + StructType.fromDDL(new).fields)
 
 
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in blocks holding about BLOCK_BYTES (or one row)."""
+    for batch in batches:
+        rows = max(1, BLOCK_BYTES * batch.num_rows // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """``function`` over blocks of rows holding about BLOCK_BYTES (or one row)."""
+    return df.mapInArrow(lambda batches: map(function, blocks(batches)), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = max(1, BLOCK_BYTES * batch.num_rows // max(1, batch.nbytes))
-            for start in range(0, batch.num_rows, rows):
-                yield function(batch.slice(start, rows))
 
-    return df.mapInArrow(run, schema)
+def int_lists(values: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of integers as a column of lists."""
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.empty(0, np.int32)]).astype(np.int32))

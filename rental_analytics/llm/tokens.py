@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from rental_analytics.llm.common import documents, map_blocks, widened
+from rental_analytics.llm.common import documents, int_lists, map_blocks, widened
 
 SPACE = "▁".encode()
 
@@ -112,11 +112,6 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.empty(0, np.int32)]).astype(np.int32))
-
-
 def encode(docs: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` with ``ids`` and ``offsets``: piece i of a row covers the
     UTF-8 bytes from offset i to offset i + 1 of its ``text``.
@@ -130,7 +125,7 @@ def encode(docs: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
         codec = Codec(model)
         found = [codec.encode(text.as_py() or "") for text in batch.column(len(keep))]
         return pa.RecordBatch.from_arrays(
-            [*[batch.column(i) for i in range(len(keep))], _lists([f[0] for f in found]), _lists([f[1] for f in found])], names=schema.names
+            [*[batch.column(i) for i in range(len(keep))], int_lists([f[0] for f in found]), int_lists([f[1] for f in found])], names=schema.names
         )
 
     return map_blocks(docs.select(*keep, "text"), run, schema)

@@ -25,7 +25,7 @@ from rental_analytics.llm.common import documents, map_blocks, stored
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 #: Documents a shard holds, on average.
-SHARD_DOCS = 1 << 14
+SHARD_DOCS = 1 << 13
 
 #: Intervals split at a time.
 WAVE = 64
@@ -131,7 +131,8 @@ def _weighted(found: DataFrame, hits: DataFrame) -> DataFrame:
     """Impacts of the ``hits``: rarer terms weigh more, repeats add less and less,
     and less in long documents.  All but the logarithm is integer arithmetic."""
     n_docs, length = found.filter("n > 0").agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    holders = hits.groupBy("term_id").agg(F.count(F.lit(1)).alias("df"))
+    # Stored, so that Spark knows its size and need not gather a frequent term's hits.
+    holders = stored(hits.groupBy("term_id").agg(F.count(F.lit(1)).alias("df")), "document-counts")
     weight = F.floor(1000 * F.log((2 * F.lit(n_docs) + 2) / (2 * F.col("df") + 1)))
     norm = F.expr(f"75 + (25 * n * {n_docs}L) div {max(1, length)}L")
     saturated = F.expr("(1000000000L * times) div (1000 * times + 12 * norm)")

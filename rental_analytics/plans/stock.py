@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from rental_analytics.functions.dates import MICROS_PER_DAY, floor_div, micros_between
 from rental_analytics.plans.relations import payments_where, rentals, rentals_where
+from rental_analytics.plans.terms import late_fee, with_terms
 from rental_analytics.sources.tables import Tables, load_tables
 
 
 
-def _filtered_inventory(t: Tables, film_id=None, store_id=None) -> DataFrame:
+def _filtered_inventory(t: Tables, film_id=None, store_id=None, inventory_id=None) -> DataFrame:
     inv = t.inventory.select("inventory_id", "film_id", "store_id")
+    if inventory_id is not None:
+        inv = inv.filter(F.col("inventory_id") == F.lit(inventory_id))
     if film_id is not None:
         inv = inv.filter(F.col("film_id") == F.lit(film_id))
     if store_id is not None:
@@ -28,17 +31,18 @@ def _filtered_inventory(t: Tables, film_id=None, store_id=None) -> DataFrame:
     return inv
 
 
-def open_rentals(t: Tables) -> DataFrame:
-    """Current rentals with no return date."""
-    return rentals(t, ["rental_id", "inventory_id", "customer_id", "rental_date", "return_date"]).filter(
-        F.col("return_date").isNull()
-    )
+def open_rentals(t: Tables, inventory_id=None) -> DataFrame:
+    """Current rentals with no return date, of every copy or of one."""
+    columns = ["rental_id", "inventory_id", "customer_id", "rental_date", "return_date"]
+    of_copy = F.col("inventory_id") == F.lit(inventory_id)
+    current = rentals(t, columns) if inventory_id is None else rentals_where(t, of_copy, columns)
+    return current.filter(F.col("return_date").isNull())
 
 
-def inventory_status(t: Tables, film_id=None, store_id=None) -> DataFrame:
-    """in_stock per copy: false when a current rental of it is open."""
-    out_copies = open_rentals(t).select("inventory_id").distinct().withColumn("_out", F.lit(True))
-    inv = _filtered_inventory(t, film_id, store_id)
+def inventory_status(t: Tables, film_id=None, store_id=None, inventory_id=None) -> DataFrame:
+    """in_stock per copy (or of one): false when a current rental of it is open."""
+    out_copies = open_rentals(t, inventory_id).select("inventory_id").distinct().withColumn("_out", F.lit(True))
+    inv = _filtered_inventory(t, film_id, store_id, inventory_id)
     return inv.join(out_copies, "inventory_id", "left").select(
         "inventory_id", "film_id", "store_id", F.col("_out").isNull().alias("in_stock")
     )
@@ -49,13 +53,13 @@ def inventory_in_stock_job(spark: SparkSession, path: str) -> DataFrame:
     return inventory_status(load_tables(spark, path)).select("inventory_id", "in_stock")
 
 
-def inventory_holders(t: Tables) -> DataFrame:
-    """The customer holding each copy: of its open rentals the one with the
-    latest rental_date, then the greatest rental_id; NULL when in stock."""
-    holder = open_rentals(t).groupBy("inventory_id").agg(
+def inventory_holders(t: Tables, inventory_id=None) -> DataFrame:
+    """The customer holding each copy (or one): of its open rentals the one with
+    the latest rental_date, then the greatest rental_id; NULL when in stock."""
+    holder = open_rentals(t, inventory_id).groupBy("inventory_id").agg(
         F.max_by("customer_id", F.struct("rental_date", "rental_id")).alias("customer_id")
     )
-    return t.inventory.select("inventory_id").join(holder, "inventory_id", "left")
+    return _filtered_inventory(t, inventory_id=inventory_id).select("inventory_id").join(holder, "inventory_id", "left")
 
 
 def inventory_held_by_customer_job(spark: SparkSession, path: str) -> DataFrame:
@@ -104,7 +108,9 @@ def film_availability_by_store_job(spark: SparkSession, path: str) -> DataFrame:
     return film_availability(load_tables(spark, path))
 
 
-def customer_balances(t: Tables, as_of, charge_replacement: bool = False, customer_id=None) -> DataFrame:
+def customer_balances(
+    t: Tables, as_of, charge_replacement: bool = False, customer_id=None, terms: DataFrame | None = None
+) -> DataFrame:
     """What each customer (or only ``customer_id``) owes at ``as_of``: rental
     fees plus late fees minus payments, exact.
 
@@ -114,22 +120,19 @@ def customer_balances(t: Tables, as_of, charge_replacement: bool = False, custom
     none).  With ``charge_replacement`` a rental kept (or, if open, out at
     ``as_of``) longer than twice its duration also owes the replacement cost.
     Payments count by payer up to ``as_of``.  Customers without activity owe
-    0.00.
+    0.00.  With film ``terms`` (see ``plans.terms``), rates and durations are
+    those valid when a rental began instead of the present ones.
     """
     when = F.lit(as_of).cast("timestamp_ntz")
     asked = F.lit(True) if customer_id is None else F.col("customer_id") == F.lit(customer_id)
-    films = t.film.select("film_id", "rental_rate", "rental_duration", "replacement_cost")
     columns = ["rental_id", "customer_id", "inventory_id", "rental_date", "return_date"]
-    charged = (
+    rented = (
         (rentals(t, columns) if customer_id is None else rentals_where(t, asked, columns))
         .filter(F.col("rental_date") <= when)
         .join(t.inventory.select("inventory_id", "film_id"), "inventory_id")
-        .join(films, "film_id")
     )
-    kept_micros = micros_between("rental_date", "return_date")
-    excess = kept_micros - F.col("rental_duration").cast("long") * F.lit(MICROS_PER_DAY)
-    late_days = F.when(F.col("return_date").isNotNull() & (excess > 0), floor_div(excess, MICROS_PER_DAY))
-    charges = [F.col("rental_rate").cast("decimal(18,2)"), F.coalesce(late_days, F.lit(0)).cast("decimal(18,2)")]
+    charged = with_terms(rented, t, terms)
+    charges = [F.col("rental_rate").cast("decimal(18,2)"), late_fee()]
     if charge_replacement:
         held = micros_between("rental_date", F.coalesce(F.col("return_date"), when))
         overdue = held > F.col("rental_duration").cast("long") * F.lit(2 * MICROS_PER_DAY)

@@ -20,6 +20,10 @@ customer ids that have rentals but no customer row, which the ranking counts
 but the table does not hold, are recomputed along with the changed ones.  The
 result then equals a full rebuild.  ``tier_scope="batch"`` instead tiers the
 rebuilt customers among themselves and keeps other rows as stored.
+
+Where feeds grow by whole files, ``refresh_from_feeds`` finds the changed
+customers in the files that arrived since the last version, without comparing
+all rentals and payments with those of the time before.
 """
 
 from __future__ import annotations
@@ -32,11 +36,13 @@ from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
 from rental_analytics.plans.lifecycle import assemble, customer_lifecycle, lifecycle_features
 from rental_analytics.plans.relations import payments, rentals, rentals_where
 from rental_analytics.session import checkpointed
+from rental_analytics.sources.changelog import new_rows
 from rental_analytics.sources.storage import read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables
 
 KEY = "customer_id"
 ACTIVITY_SCHEMA = "customer_id bigint, activity bigint"
+OUTSIDE_SCHEMA = "customer_id bigint, early decimal(18,2)"
 
 
 def high_water_mark(previous: DataFrame | None) -> DataFrame:
@@ -230,6 +236,61 @@ def refresh_lifecycle(t: Tables, table: str, tier_scope: str = "all",
     return spark.read.schema(LIFECYCLE_INCREMENTAL_SCHEMA).parquet(path)
 
 
+def customers_of_new_rows(history: DataFrame, new_rentals: DataFrame, new_payments: DataFrame) -> DataFrame:
+    """Customers whose rentals or payments the new feed rows touch.  ``history``
+    names the customers each rental has had, so one it moved from is included."""
+    touched = new_rentals.select("rental_id").unionByName(new_payments.select("rental_id")).distinct()
+    return history.select("rental_id", KEY).join(touched, "rental_id", "left_semi").select(KEY).distinct()
+
+
+def write_refreshed(t: Tables, table: str, number: int, changed: DataFrame) -> DataFrame:
+    """Write version ``number`` of the lifecycle table at ``table``: the version
+    before it with the ``changed`` customers built anew.
+
+    Nothing else of the feeds is read.  Customers that rent but have no customer
+    row count in the tier ranking, so their early revenue is kept beside the
+    table.  Without an earlier version every customer is built.
+    """
+    spark, customers = t.spark, t.patron.select(KEY)
+    previous = read_snapshot(spark, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1)
+    outside = read_snapshot(spark, f"{table}/outside", OUTSIDE_SCHEMA, number - 1)
+    whole = previous is None or outside is None
+    if whole:
+        history, built = None, customers
+    else:
+        arrived = drop_keys(customers, previous)
+        rebuilt = checkpointed(changed.select(KEY).unionByName(arrived).filter(F.col(KEY).isNotNull()).distinct())
+        history, built = changed_history(t, rebuilt), customers.join(rebuilt, KEY, "left_semi")
+    profile, actors, categories = lifecycle_features(t, history)
+    profile = checkpointed(profile)
+    untiered = profile.withColumn("customer_value_tier", F.lit(None).cast("string"))
+    rows = assemble(built, untiered, actors, categories, incremental=True)
+    ranked = drop_keys(profile, customers).select(KEY, "early")
+    if not whole:
+        kept = drop_keys(previous, rebuilt)
+        gone = drop_keys(kept, customers).filter(F.col("last_rental_datetime").isNotNull())
+        ranked = ranked.unionByName(drop_keys(drop_keys(outside, rebuilt), customers)).unionByName(
+            gone.select(KEY, F.col("first_30_days_revenue").cast("decimal(18,2)").alias("early"))
+        )
+        rows = rows.unionByName(kept.join(customers, KEY, "left_semi"))
+    path = f"{table}/outside/{version_name(number)}"
+    ranked.write.mode("overwrite").parquet(path)
+    written = write_snapshot(retier(rows, spark.read.schema(OUTSIDE_SCHEMA).parquet(path)), table, number)
+    return spark.read.schema(LIFECYCLE_INCREMENTAL_SCHEMA).parquet(written)
+
+
+def refresh_from_feeds(t: Tables, table: str) -> DataFrame:
+    """Refresh the lifecycle table at ``table`` with the rental and payment files
+    that arrived since its last version, and return it.
+
+    For feeds that grow by whole files: late rentals, returns, payments and moved
+    rentals are found in the new files alone.  The result equals a full build."""
+    found = versions(t.spark, table)
+    number = found[-1] + 1 if found else 1
+    new = [new_rows(t, feed, f"{table}/{feed}_files", number) for feed in ("rental", "payment")]
+    return write_refreshed(t, table, number, customers_of_new_rows(t.rental, *new))
+
+
 def lifecycle_incremental_full(t: Tables) -> DataFrame:
     """The full build of the incremental table's rows."""
     return customer_lifecycle(t, incremental=True)

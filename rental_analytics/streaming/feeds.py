@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, MONEY_SUM, SCHEMAS, TAKINGS_SCHEMA
 from rental_analytics.plans import incremental as inc
 from rental_analytics.session import work_path
+from rental_analytics.sources.changelog import new_rows
 from rental_analytics.sources.ingest import merge_rental_feed, read_rental_state
 from rental_analytics.sources.storage import path_exists, read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables, load_tables
@@ -67,8 +68,9 @@ def start_rental_state_stream(
 
 
 def current_state(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete current-state rental table."""
-    return read_rental_state(spark, table)
+    """The newest complete current-state rental table; empty before any rental."""
+    state = read_rental_state(spark, table)
+    return spark.createDataFrame([], SCHEMAS["rental"]) if state is None else state
 
 
 def start_lifecycle_stream(
@@ -80,8 +82,8 @@ def start_lifecycle_stream(
     opened anew for each batch.
 
     Each batch's rows are stored under ``folder/history/<batch>`` and merged
-    into the current rentals under ``folder/rentals``; the customers whose
-    rentals or payments changed are rebuilt from those and every row is
+    into the current rentals under ``folder/rentals``; the customers named by
+    them, or by payment files that arrived since, are rebuilt and every row is
     re-tiered, then written as the snapshot of that batch.
     """
     spark = t.spark
@@ -99,9 +101,10 @@ def start_lifecycle_stream(
         stored = session.read.schema(SCHEMAS["rental"]).parquet(target)
         current = merge_rental_feed(session, f"{folder.rstrip('/')}/rentals", stored, number)
         state = t.reopened().replace(rental=current, current_rental=current)
-        previous = read_snapshot(session, table, LIFECYCLE_INCREMENTAL_SCHEMA, number - 1)
-        changed = inc.activity_changes(state, table, number)
-        write_snapshot(inc.refresh(state, previous, "all", extra_changed=changed), table, number)
+        before = read_rental_state(session, f"{folder.rstrip('/')}/rentals", number - 1)
+        named = current if before is None else current.unionByName(before)
+        paid = new_rows(state, "payment", f"{table}/payment_files", number)
+        inc.write_refreshed(state, table, number, inc.customers_of_new_rows(named, stored, paid))
 
     return _start(rental_stream(spark, source, files_per_batch), refresh, checkpoint, trigger, "customer_lifecycle")
 

@@ -2,6 +2,7 @@
 batch tiering mode."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import catalogue, money, ts, write_tables
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
@@ -100,3 +101,31 @@ def test_refresh_notices_late_rentals_payments_and_moved_rentals(spark, scratch)
     assert sorted(r.customer_id for r in inc.activity_changes(after, table, 2).collect()) == [1, 2, 3, 4]
     assert_same_rows(spark_rows(inc.refresh_lifecycle(after, table)), spark_rows(customer_lifecycle(after, incremental=True)))
     assert inc.activity_changes(after, table, 3).count() == 0
+
+
+def test_new_files_alone_bring_the_table_up_to_date(spark, scratch):
+    data = catalogue([(1, "ALPHA")], {1: [1]})
+    data["patron"] = [{"customer_id": c} for c in (1, 2, 3, 4, 5)]
+    data["rental"] = [{"rental_id": c, "rental_date": ts(f"2005-05-0{c} 10:00:00"), "inventory_id": 10, "customer_id": c} for c in (1, 2, 3, 4, 7)]
+    data["payment"] = [{"payment_id": c, "customer_id": c, "rental_id": c, "amount": money(f"{c}.00")} for c in (1, 4, 7)]
+    t, table = load_tables(spark, write_tables(spark, data)), f"{scratch}/lifecycle"
+    full = lambda: spark_rows(customer_lifecycle(t.reopened(), incremental=True))
+    assert_same_rows(spark_rows(inc.refresh_from_feeds(t, table)), full())
+    # A moved rental, a late one, one of a customer without a row, and a payment for an old rental.
+    late = {
+        "rental": [
+            {**data["rental"][2], "customer_id": 4, "last_update": ts("2005-06-01 00:00:00")},
+            {"rental_id": 9, "rental_date": ts("2005-04-01 10:00:00"), "inventory_id": 10, "customer_id": 1},
+            {"rental_id": 10, "rental_date": ts("2005-06-02 10:00:00"), "inventory_id": 10, "customer_id": 8},
+        ],
+        "payment": [{"payment_id": 12, "customer_id": 2, "rental_id": 2, "amount": money("5.00")}],
+    }
+    added = load_tables(spark, write_tables(spark, late))
+    for feed in ("rental", "payment"):
+        getattr(added, feed).write.mode("append").parquet(f"{t.path}/{feed}.parquet")
+    assert_same_rows(spark_rows(inc.refresh_from_feeds(t.reopened(), table)), full())
+    # Customer 1 leaves the customer table, 8 joins it, and no file is new.
+    t.patron.filter("customer_id > 1").withColumn("customer_id", F.when(F.col("customer_id") == 5, 8).otherwise(F.col("customer_id"))).write.parquet(f"{scratch}/patron")
+    t = t.reopened().replace(patron=spark.read.parquet(f"{scratch}/patron"))
+    assert_same_rows(spark_rows(inc.refresh_from_feeds(t, table)), full())
+    assert versions(spark, table) == [1, 2, 3]

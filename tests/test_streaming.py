@@ -106,3 +106,8 @@ def test_lifecycle_stream_sees_payments_added_between_batches(spark, scratch):
     new.write.mode("append").parquet(feed)
     feeds.start_lifecycle_stream(t, feed, out, ckpt).awaitTermination()
     assert {r.customer_id: r.lifetime_revenue for r in feeds.lifecycle_table(spark, out).collect()}[1] == 15.0
+
+
+def test_empty_rental_feed_gives_an_empty_state(spark):
+    path = write_tables(spark, {})
+    assert feeds.rental_state_stream_job(spark, path).count() == 0

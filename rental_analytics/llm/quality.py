@@ -1,16 +1,18 @@
 """Quality rules whose limits adapt to each language and source.
 
 Every text is measured; quantile sketches of the measures, one per language
-and source, give upper limits, and a text beyond a limit is rejected.  The
-sketches merge, so a source too small for limits of its own takes those of
-its whole language, and sketches of new deliveries can be added to old ones.
+and source, give upper limits, and a text beyond a limit is rejected.  A sketch
+counts the texts in buckets of nearly equal values, so sketches merge by adding
+counts: those of a language are the sums of its sources', those of new deliveries
+can be added to old ones, and the same texts always give the same limits.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rental_analytics.llm.common import documents, fresh, let, stored, words
@@ -24,8 +26,14 @@ MEASURES = {"marks_per_word": 0.1, "symbols_per_word": 0.1, "upper_share": 0.05,
 #: the measure's least margin if that is more.
 SPREADS = 5.0
 
-#: A source with fewer texts than this takes the limits of its language.
-OWN_LIMITS_ROWS = 100
+#: A source's quartiles are averaged with those of its whole language, which
+#: weigh as much as this many texts of the source.
+LANGUAGE_WEIGHT = 100
+
+#: Values in one bucket of a sketch differ by this factor at most; all below
+#: LEAST_VALUE share a bucket.
+BUCKET_WIDTH = 1.02
+LEAST_VALUE = 0.001
 
 #: Words in the windows that count as repeated.
 WINDOW = 8
@@ -94,32 +102,45 @@ def measures(text: Column) -> Column:
             share(c["n_symbols"], c["n_words"]).alias("symbols_per_word"),
             share(c["upper"], c["word_chars"]).alias("upper_share"),
             share(c["n_repeat_words"], c["n_words"]).alias("repeat_share"),
-            share(c["lines"]["dup"], c["lines"]["n"]).alias("dup_line_share"),
+            # One repeated line says nothing about a text, however short.
+            share(F.greatest(c["lines"]["dup"] - 1, F.lit(0)), c["lines"]["n"]).alias("dup_line_share"),
         ),
     )
 
 
 def sketches(measured: DataFrame, column: str) -> DataFrame:
-    """One quantile sketch per measure for each (lang, source), with its row count."""
-    return measured.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(F.col(column)[m]).alias(m) for m in MEASURES]
-    )
+    """The sketches of each (lang, source): how many texts are in each ``bucket``
+    of each ``measure``."""
+    bucket = lambda x: F.when(x < LEAST_VALUE, F.lit(0)).otherwise(F.ceil(F.log(x / LEAST_VALUE) / math.log(BUCKET_WIDTH)) + 1)
+    entries = F.array(*[F.struct(F.lit(m).alias("measure"), bucket(F.col(column)[m]).cast("int").alias("bucket")) for m in MEASURES])
+    rows = measured.select("lang", "source", F.explode(entries).alias("e")).select("lang", "source", "e.measure", "e.bucket")
+    return rows.groupBy("lang", "source", "measure", "bucket").agg(F.count(F.lit(1)).alias("n"))
+
 
+def quartiles(sketched: DataFrame, groups: list[str]) -> DataFrame:
+    """``n``, ``low`` and ``high``, the texts and quartiles of each group and measure."""
+    merged = sketched.groupBy(*groups, "measure", "bucket").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*groups, "measure")
+    ranked = merged.withColumn("upto", F.sum("n").over(whole.orderBy("bucket"))).withColumn("total", F.sum("n").over(whole))
+    first = lambda share: F.min(F.when(F.col("upto") >= share * F.col("total"), F.col("bucket")))
+    value = lambda b: F.when(b == 0, F.lit(0.0)).otherwise(LEAST_VALUE * F.pow(F.lit(BUCKET_WIDTH), b - 1))
+    return ranked.groupBy(*groups, "measure").agg(F.max("total").alias("n"), value(first(0.25)).alias("low"), value(first(0.75)).alias("high"))
 
-def limits(groups: DataFrame) -> DataFrame:
+
+def limits(sketched: DataFrame) -> DataFrame:
     """Upper limits (struct ``limits``) per (lang, source) from their sketches."""
-    merged = groups.groupBy(F.col("lang").alias("whole_lang")).agg(
-        *[F.kll_merge_agg_double(m).alias(f"whole_{m}") for m in MEASURES]
-    )
-    quantile = lambda sketch, q: F.kll_sketch_get_quantile_double(sketch, F.lit(q))
+    own = quartiles(sketched, ["lang", "source"]).alias("o")
+    language = quartiles(sketched, ["lang"]).alias("w")
+    both = own.join(language, F.col("o.lang").eqNullSafe(F.col("w.lang")) & (F.col("o.measure") == F.col("w.measure")))
+    weighted = lambda c: (F.col("o.n") * F.col(f"o.{c}") + LANGUAGE_WEIGHT * F.col(f"w.{c}")) / (F.col("o.n") + LANGUAGE_WEIGHT)
+    rows = both.select("o.lang", "o.source", "o.measure", weighted("low").alias("low"), weighted("high").alias("high"))
 
     def limit(measure: str) -> Column:
-        sketch = F.when(F.col("n") >= OWN_LIMITS_ROWS, F.col(measure)).otherwise(F.col(f"whole_{measure}"))
-        margin = F.greatest(SPREADS * (quantile(sketch, 0.75) - quantile(sketch, 0.25)), F.lit(MEASURES[measure]))
-        return (quantile(sketch, 0.75) + margin).alias(measure)
+        value = F.col("high") + F.greatest(SPREADS * (F.col("high") - F.col("low")), F.lit(MEASURES[measure]))
+        return F.max(F.when(F.col("measure") == measure, value)).alias(measure)
 
-    return groups.join(merged, F.col("lang").eqNullSafe(F.col("whole_lang"))).select(
-        F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), F.struct(*map(limit, MEASURES)).alias("limits")
+    return rows.groupBy("lang", "source").agg(*map(limit, MEASURES)).select(
+        F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), F.struct(*MEASURES).alias("limits")
     )
 
 

@@ -113,6 +113,15 @@ def mix(docs: DataFrame, **targets) -> DataFrame:
     return rows.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.col("p.pass").alias(turn), F.col("p.part").alias(part))
 
 
+def mixed_corpus(docs: DataFrame, **targets) -> DataFrame:
+    """``docs`` in the target mixture, in the order to train on: part after part,
+    each with all sources in their weights, and in random order within a part."""
+    mixed = mix(docs, **targets)
+    turn, part = mixed.columns[-2:]
+    order = [F.col(part), F.xxhash64(turn, "doc_id", "text")]
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
+
+
 def mixing_job(spark: SparkSession, path: str) -> DataFrame:
     """Every document once for each pass of the mixture it is in."""
     return mix(documents(spark, path)).select("doc_id", "source", "pass", "part")

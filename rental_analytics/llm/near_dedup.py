@@ -16,13 +16,14 @@ after that are compared with each other.
 from __future__ import annotations
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_analytics.llm.common import documents, map_blocks, stored
+from rental_analytics.llm.common import documents, fresh, map_blocks, stored, words
 from rental_analytics.llm.shingles import Shingler, minhash, seeds
 
 #: Hashes in each band value.
@@ -182,9 +183,19 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group, and the same columns."""
+    """``docs`` with one document of each group, and the same columns.
+
+    A doc_id delivered more than once keeps one of its rows.  Of rows without a
+    doc_id, one of those with the same words stays, and all without words."""
     dropped = stored(near_duplicates(docs, similarity).filter("NOT kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated")
+    once = docs.filter("doc_id IS NOT NULL").join(dropped.union(repeated), "doc_id", "left_anti")
+    more = docs.filter("doc_id IS NULL").union(docs.join(repeated, "doc_id", "left_semi").select(docs.columns)).join(dropped, "doc_id", "left_anti")
+    said = F.array_join(words(F.translate("text", ascii_uppercase, ascii_lowercase)), " ")
+    unlike = F.when(said == "", F.concat(F.lit("#"), F.monotonically_increasing_id()))
+    key = fresh(docs, "key")
+    more = more.withColumn(key, F.coalesce(F.col("doc_id").cast("string"), unlike, F.concat(F.lit(" "), said))).dropDuplicates([key])
+    return once.select(docs.columns).union(more.select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from rental_analytics.llm import licenses, mixing, near_dedup, quality
 
@@ -57,10 +59,19 @@ def test_corpus_keeps_one_of_texts_similar_by_four_fifths(spark, make_docs):
 
 def test_near_duplicates_of_odd_rows(odd_docs):
     kept = near_dedup.drop_near_duplicates(odd_docs)
-    assert kept.columns == odd_docs.columns and kept.count() == 6
+    assert kept.columns == odd_docs.columns and kept.count() == 5  # one row was there twice
     assert near_dedup.drop_near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_and_copies_without_an_id_stay_once(spark, make_docs):
+    docs = make_docs(["one two three", "four five six", "seven eight", None])
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.union(docs.filter("doc_id < 2")).union(nameless).union(nameless)
+    kept = Counter((r.doc_id, r.text) for r in near_dedup.drop_near_duplicates(rows).collect())
+    texts = ["one two three", "four five six", "seven eight"]
+    assert kept == Counter({**{(i, t): 1 for i, t in enumerate(texts)}, **{(None, t): 1 for t in texts}, (3, None): 1, (None, None): 2})
+
+
 def plain_measures(text):
     words = [w for w in re.split(BLANK, text or "") if w]
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
@@ -107,6 +118,48 @@ def test_quality_limits_reject_moderate_marks_and_symbols(make_docs):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(300))
 
 
+def test_quality_limits_follow_exact_quartiles_and_repeat(make_docs):
+    rng = random.Random(7)
+    texts = [" ".join("w" + "," * (rng.random() < 0.4) for _ in range(60)) for _ in range(400)]
+    judged, column, _ = quality.judge(make_docs(texts))
+    found = [quality.limits(quality.sketches(judged.repartition(n), column)).first().limits for n in (3, 11)]
+    assert found[0] == found[1]
+    shares = sorted(t.count(",") / 60 for t in texts)
+    low, high = shares[99], shares[299]
+    assert abs(found[0].marks_per_word / (high + max(0.1, 5 * (high - low))) - 1) < 0.15
+
+
+def test_one_repeated_line_is_no_fault(make_docs):
+    rng = random.Random(8)
+    lines = lambda n: [" ".join(f"word{rng.randrange(9999)}" for _ in range(7)) for _ in range(n)]
+    texts = ["\n".join(lines(8)) for _ in range(120)]
+    once, often = lines(7), lines(4)
+    texts += ["\n".join([*once, once[0]]), "\n".join([*often, *often])]
+    assert {r.doc_id for r in quality.keep_good(make_docs(texts)).collect()} == set(range(121))
+
+
+def test_mixed_corpus_spreads_sources_and_repeats(make_docs):
+    docs = make_docs([f"text {i} of ten words or so it may be" for i in range(1000)], sources=["big"] * 900 + ["small"] * 100)
+    rows = mixing.mixed_corpus(docs, entropy_share=0.8, max_passes=3.0).collect()
+    ids = [r.doc_id for r in rows]
+    assert Counter(ids) == Counter(r.doc_id for r in mixing.mix(docs, entropy_share=0.8, max_passes=3.0).collect())
+    assert sum(a == b for a, b in zip(ids, ids[1:], strict=False)) <= 3
+    share = sum(r.source == "small" for r in rows) / len(rows)
+    halves = [rows[: len(rows) // 2], rows[len(rows) // 2 :]]
+    assert all(abs(sum(r.source == "small" for r in half) / len(half) - share) < 0.1 for half in halves)
+
+
+def test_pipeline_runs_on_few_and_no_documents(spark, make_docs, scratch):
+    rng = random.Random(10)
+    texts = [" ".join(f"word{rng.randrange(9999)}" for _ in range(40)) for _ in range(30)]
+    # The credential is made up.
+    make_docs([*texts, texts[0], texts[1] + " password=abcdef123"]).write.parquet(f"{scratch}/few/documents.parquet")
+    rows = corpus_pipeline.run(spark, f"{scratch}/few").collect()
+    assert len(rows) >= 30 and {r.doc_id for r in rows} <= set(range(32)) and all(len(r.ids) + 1 == len(r.offsets) for r in rows)
+    make_docs([]).write.parquet(f"{scratch}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_mixture_keeps_all_and_lifts_rare_sources(make_docs, odd_docs):
     sources = ["big"] * 900 + ["small"] * 60 + [None] * 40
     docs = make_docs([f"text {i} of ten words or so it may be" for i in range(1000)], sources=sources)

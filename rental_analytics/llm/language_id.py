@@ -11,7 +11,6 @@ language is computed once, and most bytes take one look-up.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,6 @@ ORDER = 3
 #: Predicted for texts without a letter, and by a model without languages.
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _grams(data: np.ndarray) -> np.ndarray:
     """Each byte with the three before it, as 32-bit numbers; texts start after three zeros."""
@@ -130,7 +127,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of probability; ties go to the first by name."""
-        if not text or not self.langs or not _LETTER.search(text):
+        if not text or not self.langs or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         grams = _grams(np.frombuffer(text.encode(), np.uint8))
         lengths = sum(self._lengths(grams[i : i + (1 << 16)]) for i in range(0, len(grams), 1 << 16))

@@ -37,6 +37,7 @@ def test_languages_are_told_apart(make_docs, odd_docs):
     assert all(r.lang_pred == langs[r.doc_id] and 0.9 < r.score <= 1 for r in found) and len(found) == 20
     odd = {r.doc_id: r.lang_pred for r in language_id.predict(odd_docs, trees, ["doc_id"]).collect()}
     assert odd[None] == odd[1] == odd[2] == "und"
+    assert {r.lang_pred for r in language_id.predict(make_docs(["½ ² ①", "1 _"]), trees, ["doc_id"]).collect()} == {"und"}
     assert language_id.predict(odd_docs, [], ["doc_id"]).filter("lang_pred <> 'und'").count() == 0
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rental_analytics.llm.common import documents, stored
-from rental_analytics.llm.mixing import mix
+from rental_analytics.llm.mixing import mixed_corpus
 from rental_analytics.llm.near_dedup import drop_near_duplicates
 from rental_analytics.llm.quality import keep_good
 from rental_analytics.llm.secret_scan import redact
@@ -36,7 +36,7 @@ def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of rare sources more often."""
-    return mix(docs).select(docs.columns)
+    return mixed_corpus(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

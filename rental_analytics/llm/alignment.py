@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from rental_analytics.llm.common import blocks, documents, int_lists, stored, widened
+from rental_analytics.llm.common import documents, int_lists, stored, widened, with_blocks
 from rental_analytics.llm.tokens import read_model
 
 #: How a byte-level vocabulary splits a text before merging.
@@ -186,14 +186,14 @@ def align(docs: DataFrame, left: bytes, right: bytes, keep: list[str]) -> DataFr
     """
     schema = widened(docs, keep, "a_ids array<int>, b_ids array<int>, a_last array<int>, b_last array<int>")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = ByteLevel(left), Pieces(right)
-        for block in blocks(batches):
+        for block in parts:
             found = [aligned(text.as_py(), *sides) for text in block.column(len(keep))]
             lists = [int_lists([getattr(f, side) for f in found]) for side in ("a", "b", "last_a", "last_b")]
             yield pa.RecordBatch.from_arrays([*block.columns[: len(keep)], *lists], names=schema.names)
 
-    return docs.select(*keep, "text").mapInArrow(run, schema)
+    return with_blocks(docs.select(*keep, "text"), run, schema)
 
 
 PART_SCHEMA = (
@@ -206,14 +206,14 @@ def _parts(docs: DataFrame, left: bytes, right: bytes) -> DataFrame:
     """Per block of documents, a row for each document and one for each different
     pair of linked ids; documents name their pairs by ``slot``, its place in the block."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = ByteLevel(left), Pieces(right)
         shown = GroupText(sides[0].size, sides[1].size)
         schema = pa.schema([
             *[(n, pa.int64()) for n in ("block", "doc_id", "n_a", "n_b", "n_groups", "n_links")], ("groups_sha256", pa.string()),
             ("slots", pa.list_(pa.int32())), ("times", pa.list_(pa.int32())), ("slot", pa.int32()), ("pair", pa.int64()), ("held", pa.int64()),
         ])
-        for number, block in enumerate(blocks(batches)):
+        for number, block in enumerate(parts):
             name = TaskContext.get().partitionId() << 32 | number
             counts, digests, pairs, times = [], [], [], []
             for text in block.column("text"):
@@ -232,7 +232,7 @@ def _parts(docs: DataFrame, left: bytes, right: bytes) -> DataFrame:
             yield _filled(rows, schema, name)
             yield _filled({"slot": pa.array(np.arange(len(known)), pa.int32()), "pair": pa.array(known), "held": pa.array(held)}, schema, name)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PART_SCHEMA)
+    return with_blocks(docs.select(F.col("doc_id").cast("long"), "text"), run, PART_SCHEMA)
 
 
 def _filled(columns: dict[str, pa.Array], schema: pa.Schema, block: int) -> pa.RecordBatch:

@@ -23,6 +23,9 @@ BLANKS = r"[\t-\r]"
 #: Text bytes a Python task handles at a time, which bounds its memory.
 BLOCK_BYTES = 4 << 20
 
+#: The setting for the bytes of a batch that Spark sends to a Python worker.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/documents.parquet")
@@ -68,9 +71,18 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, rows)
 
 
+def with_blocks(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``function`` over each partition's rows in blocks of about BLOCK_BYTES (or one row).
+
+    Lowers the session's limit for batches sent to Python, 64 MB by default: they
+    are held outside Spark's own memory, twice by the JVM and once by the worker."""
+    df.sparkSession.conf.set(BATCH_LIMIT, BLOCK_BYTES)
+    return df.mapInArrow(lambda batches: function(blocks(batches)), schema)
+
+
 def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """``function`` over blocks of rows holding about BLOCK_BYTES (or one row)."""
-    return df.mapInArrow(lambda batches: map(function, blocks(batches)), schema)
+    """``function`` over single blocks, as :func:`with_blocks` makes them."""
+    return with_blocks(df, lambda parts: map(function, parts), schema)
 
 
 def int_lists(values: list[np.ndarray]) -> pa.ListArray:

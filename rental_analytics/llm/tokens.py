@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from rental_analytics.llm.common import documents, int_lists, map_blocks, widened
+from rental_analytics.llm.common import documents, int_lists, widened, with_blocks
 
 SPACE = "▁".encode()
 
@@ -121,27 +122,28 @@ def encode(docs: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
     """
     schema = widened(docs, keep, "ids array<int>, offsets array<int>")
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
-        found = [codec.encode(text.as_py() or "") for text in batch.column(len(keep))]
-        return pa.RecordBatch.from_arrays(
-            [*[batch.column(i) for i in range(len(keep))], int_lists([f[0] for f in found]), int_lists([f[1] for f in found])], names=schema.names
-        )
+        for batch in parts:
+            found = [codec.encode(text.as_py() or "") for text in batch.column(len(keep))]
+            lists = int_lists([f[0] for f in found]), int_lists([f[1] for f in found])
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *lists], names=schema.names)
 
-    return map_blocks(docs.select(*keep, "text"), run, schema)
+    return with_blocks(docs.select(*keep, "text"), run, schema)
 
 
 def decode(encoded: DataFrame, model: bytes, keep: list[str]) -> DataFrame:
     """Columns ``keep`` with ``decoded``, the text of each row's ``ids`` (NULL: empty)."""
     schema = widened(encoded, keep, "decoded string")
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = batch.column(len(keep))
-        texts = [library.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid and len(x) else "" for x in ids]
-        return pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(len(keep))], pa.array(texts, pa.string())], names=schema.names)
+        for batch in parts:
+            ids = batch.column(len(keep))
+            texts = [library.decode(x.values.to_numpy(zero_copy_only=False).tolist()) if x.is_valid and len(x) else "" for x in ids]
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(texts, pa.string())], names=schema.names)
 
-    return map_blocks(encoded.select(*keep, "ids"), run, schema)
+    return with_blocks(encoded.select(*keep, "ids"), run, schema)
 
 
 def default_model() -> bytes:

@@ -67,6 +67,17 @@ def start_rental_state_stream(
     return _start(rental_stream(spark, source, files_per_batch), merge, checkpoint, trigger, "rental_state")
 
 
+def start_payment_log_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, trigger: str | None = None, files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Take the payment feed under ``source`` into the table of payments at
+    ``table`` (see ``read_appended``), a version per micro-batch."""
+    reader = spark.readStream.schema(SCHEMAS["payment"]).option("latestFirst", "false")
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    add = lambda batch, batch_id: write_snapshot(batch, table, batch_id + 1) and None
+    return _start(reader.parquet(source), add, checkpoint, trigger, "payment_log")
+
+
 def current_state(spark: SparkSession, table: str) -> DataFrame:
     """The newest complete current-state rental table; empty before any rental."""
     state = read_rental_state(spark, table)

@@ -1,8 +1,8 @@
 """Chat formatting in windows of a token budget.
 
-The running token sum of a conversation's turns cuts it into spans of whole
+The running token sums of a conversation's turns cut it into spans of whole
 turns.  Each window holds the opening system turn, the last turns before its
-span that fit the history budget, and its span; only assistant turns of the span
+span that fit the history budget, and its span, within one budget; only assistant turns of the span
 are trained on, so repeated ones count once.
 
 A turn is written as ``<|turn|>role<|text|>text<|end|>``.  Control strings inside
@@ -13,6 +13,9 @@ have, so that reading a window back gives the turns unchanged.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,6 +25,9 @@ from rental_analytics.llm.common import map_blocks, words
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
+#: Control strings that a turn takes, each one token.
+MARKS = 3
+
 #: Other templates' control strings, which must not reach a model as text either.
 FOREIGN = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>"]
 
@@ -56,6 +62,23 @@ def read_window(window: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURNS.findall(window)]
 
 
+def spans(tokens: list[int], system: bool, budget: int, history: int) -> Iterator[tuple[int, int, int]]:
+    """The windows of a conversation with these ``tokens`` a turn: the first turn
+    repeated, the first new one, and the end.
+
+    The running sums tell how far history and span reach.  The system turn, which
+    every window repeats, counts in each; history gives way to the next new turn.
+    """
+    ends = [0, *accumulate(tokens)]
+    new = 0
+    while new < len(tokens):
+        room = budget - (tokens[0] if system and new else 0)
+        first = bisect_left(ends, max(ends[new] - history, ends[new + 1] - room), min(new, int(system)), new)
+        end = max(new + 1, bisect_right(ends, ends[first] + room) - 1)
+        yield first, new, end
+        new = end
+
+
 def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) -> DataFrame:
     """``conv_id``, ``window`` (ascending), ``n_repeated`` (leading turns that
     earlier windows had), ``formatted`` and ``learn`` (starts and ends in turn).
@@ -63,36 +86,35 @@ def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) ->
     ``conversations`` has ``conv_id``, ``turn``, ``role`` and ``text``; NULL roles
     and texts are empty.  Turns with equal numbers are ordered by role and text,
     repeated rows are turns of their own, NULL conv_ids are one conversation,
-    and other columns are not read.  A turn counts its words and three marks;
-    one beyond the budget still stays whole.
+    and other columns are not read.  A turn counts its words and three marks.
+    No window exceeds the budget, unless a single new turn and the system turn
+    do so by themselves: turns stay whole.
     """
-    stride = budget - history
-    text = F.coalesce("text", F.lit(""))
-    turns = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
-    turns = turns.withColumn("tokens", F.size(words(F.col("text"))) + 3)
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    whole = Window.partitionBy("conv_id")
-    turns = turns.select("*", F.row_number().over(order).alias("place")).withColumn(
-        "end", F.sum("tokens").over(Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    turns = conversations.select(
+        F.col("conv_id").cast("long"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    turns = turns.withColumn("tokens", F.size(words(F.col("text"))) + MARKS).withColumn(
+        "place", F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
     )
-    start = F.col("end") - F.col("tokens")
     opening = (F.col("place") == 1) & (F.col("role") == "system")
-    turns = turns.withColumn("window", F.floor(start / stride)).withColumn("opening", opening)
-    turns = turns.withColumn("span_end", F.max("end").over(Window.partitionBy("conv_id", "window"))).withColumn(
-        "system", F.max(F.when(opening, F.col("text"))).over(whole)
+    counts = turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "tokens")))["tokens"].alias("tokens"), F.max(F.when(opening, F.col("text"))).alias("system")
     )
-    # The next span starts where this one ends; a repeated turn must end it within the history budget.
-    following = F.when((F.col("span_end") < F.max("end").over(whole)) & (F.col("span_end") - start <= history) & ~opening, F.floor(F.col("span_end") / stride))
-    turns = turns.select("*", following.alias("following"))
-    entry = lambda new: F.struct("place", F.lit(new).alias("new"), "role", "text")
-    copies = F.array_compact(F.array(
-        F.struct(F.col("window").alias("w"), entry(True).alias("turn")),
-        F.when(F.col("following").isNotNull(), F.struct(F.col("following").alias("w"), entry(False).alias("turn"))),
-    ))
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for conv_id, tokens, system in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for window, (first, new, end) in enumerate(spans(tokens, system is not None, budget, history)):
+                rows += [(conv_id, window, place + 1, place >= new, system if place == first else None) for place in range(first, end)]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.string())
+        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["conv", "window", "at", "new", "system"])
+
+    placed = map_blocks(counts, cut, "conv long, window long, at int, new boolean, system string")
     grouped = (
-        turns.select("conv_id", "system", F.explode(copies).alias("c"))
-        .groupBy("conv_id", F.col("c.w").alias("window"))
-        .agg(F.max("system").alias("system"), F.sort_array(F.collect_list("c.turn")).alias("turns"))
+        turns.join(placed, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("place") == F.col("at")))
+        .groupBy("conv_id", "window")
+        .agg(F.max("system").alias("system"), F.sort_array(F.collect_list(F.struct("place", "new", "role", "text"))).alias("turns"))
     )
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -109,7 +131,6 @@ def windows(conversations: DataFrame, budget: int = 1024, history: int = 256) ->
             names=["conv_id", "window", "n_repeated", "formatted", "learn"],
         )
 
-    grouped = grouped.withColumn("conv_id", F.col("conv_id").cast("long"))
     return map_blocks(grouped, run, "conv_id long, window long, n_repeated int, formatted string, learn array<int>")
 
 

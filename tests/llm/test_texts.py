@@ -69,6 +69,20 @@ def test_conversations_read_back_from_windows(spark):
         assert turns[c] == own and learnt[c] == [text for role, text in own if role == "assistant"]
 
 
+def test_windows_keep_to_their_budget(spark):
+    rng = random.Random(14)
+    # Made-up turns of known length; conversation 0 has two that each fill most of a window.
+    sizes = {0: [10, 60, 60, 5], 1: [40, 30, 30, 200, 1, 1], **{c: [rng.randrange(1, 50) for _ in range(30)] for c in range(2, 9)}}
+    rows = [(c, t, "system" if t == 0 and c % 2 else "user", "w " * (n - 3)) for c, own in sizes.items() for t, n in enumerate(own) if n > 3]
+    found = chat.windows(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"), budget=100, history=25)
+    for w in found.collect():
+        read = chat.read_window(w.formatted)
+        tokens = [len(text.split()) + chat.MARKS for _, text in read]
+        assert sum(tokens) <= 100 or len(tokens) - w.n_repeated == 1 and w.n_repeated <= (read[0][0] == "system")
+        assert sum(tokens[(read[0][0] == "system") : w.n_repeated]) <= 25
+    assert chat.windows(spark.createDataFrame([], "conv_id long, turn int, role string, text string")).count() == 0
+
+
 def test_secrets_equal_plain_search(make_docs, odd_docs):
     # All credentials are made up.
     texts = [

@@ -10,6 +10,7 @@ confidence are reported too, as kind ``id``.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Strings that could be identifiers: letters, digits and joints with six digits or more.
 _CANDIDATE = re.compile(r"(?<![\w-])(?=[\w-]*[0-9])[\w-]++")
 _DIGIT = re.compile("[0-9]")
-_BEFORE = re.compile(r"(\w+)\W*\Z")
-_AFTER = re.compile(r"\W*(\w+)")
-_REACH = 40  # characters searched for a neighbouring word
+_WORD = re.compile(r"\w+")
 
 
 def _digits(text: str) -> str:
@@ -79,10 +78,24 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _context(text: str, start: int, end: int) -> str:
-    """The words before and after a span; none at a text's edge."""
-    before, after = _BEFORE.search(text[max(0, start - _REACH) : start]), _AFTER.match(text[end : end + _REACH])
-    return f"{before[1].lower() if before else ''} _ {after[1].lower() if after else ''}"
+def _words_before(text: str, start: int) -> list[str]:
+    """The last two words before ``start``, or fewer at the text's start."""
+    reach = 64
+    while True:
+        low = max(0, start - reach)
+        words = _WORD.findall(text, low, start)
+        if not low or len(words) > 2:  # the first one may have lost its start
+            return words[-2:]
+        reach *= 4
+
+
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The patterns around a span: the words on both sides, the two words before
+    it, and the two after it.  Single words on one side say too little."""
+    before = [w.lower() for w in _words_before(text, start)]
+    after = [m[0].lower() for m in islice(_WORD.finditer(text, end), 2)]
+    patterns = [f"{before[-1] if before else ''} _ {after[0] if after else ''}"] if before or after else []
+    return patterns + [" ".join([*before, "_"])] * (len(before) == 2) + [" ".join(["_", *after])] * (len(after) == 2)
 
 
 def mentions(text: str) -> list[dict]:
@@ -97,13 +110,13 @@ def mentions(text: str) -> list[dict]:
                 at += 1
             if len(_digits(m[0])) >= 6 and (at == len(taken) or m.end() <= taken[at][0]):
                 found.append((len(KINDS), *m.span()))
-    return [{"kind": k, "start": a, "end": b, "value": text[a:b], "context": _context(text, a, b)} for k, a, b in found]
+    return [{"kind": k, "start": a, "end": b, "value": text[a:b], "contexts": _contexts(text, a, b)} for k, a, b in found]
 
 
 def confident_contexts(found: DataFrame) -> DataFrame:
     """``context`` of the patterns to trust, from ``kind``, ``value``, ``context``."""
     seed = (F.col("kind") < len(KINDS)).cast("double")
-    edges = stored(found.filter("context <> ' _ '").groupBy("context", "value").agg(F.max(seed).alias("score")), "contexts")
+    edges = stored(found.groupBy("context", "value").agg(F.max(seed).alias("score")), "contexts")
     seeds = edges.groupBy("value").agg(F.max("score").alias("seed"))
     values = stored(seeds, "values")
     for _ in range(ROUNDS):
@@ -125,20 +138,21 @@ def find(docs: DataFrame) -> DataFrame:
     Whole texts are searched; NULL and empty ones have no spans.  Repeated rows
     stay and are searched alike; other columns are not read.
     """
-    kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("context", pa.string())]))
+    kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("contexts", pa.list_(pa.string()))]))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [mentions(text.as_py() or "") for text in batch.column("text")]
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], names=["doc_id", "mentions"])
 
-    schema = "doc_id long, mentions array<struct<kind:int,start:int,end:int,value:string,context:string>>"
+    schema = "doc_id long, mentions array<struct<kind:int,start:int,end:int,value:string,contexts:array<string>>>"
     found = stored(map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), run, schema), "mentions")
-    trusted = confident_contexts(found.select(F.explode("mentions").alias("m")).select("m.*"))
+    around = lambda rows: rows.select("doc_id", "m", F.explode("m.contexts").alias("context"))
+    trusted = confident_contexts(around(found.select("doc_id", F.explode("mentions").alias("m"))).select("m.kind", "m.value", "context"))
     # Rows without a new mention need no join, and the others are few.
     new = lambda m: m["kind"] == len(KINDS)
-    unseen = found.select(F.explode(F.filter("mentions", new)).alias("m")).select("m.context").distinct()
-    trusted = stored(trusted.join(unseen, "context", "left_semi"), "trusted")
-    listed = found.select("doc_id", F.explode(F.filter("mentions", new)).alias("m")).join(trusted, F.col("m.context") == trusted["context"], "left_semi")
+    unseen = around(found.select("doc_id", F.explode(F.filter("mentions", new)).alias("m")))
+    trusted = stored(trusted.join(unseen.select("context").distinct(), "context", "left_semi"), "trusted")
+    listed = unseen.join(trusted, "context", "left_semi")
     more = stored(listed.groupBy("doc_id").agg(F.collect_set(F.struct("m.kind", "m.start", "m.end", "m.value")).alias("more")), "discovered")
     same = found["doc_id"].eqNullSafe(more["doc_id"])
     bare = lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"))

@@ -151,3 +151,12 @@ def test_contexts_find_unseen_identifiers(make_docs, odd_docs):
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find(make_docs(texts)).collect()}
     assert spans[12] == [(4, 16, 27)] and spans[13] == [] and spans[0][0][0] == 0
     assert personal_data.find(odd_docs).count() == 6
+
+
+def test_contexts_on_one_side_are_enough(make_docs):
+    rng = random.Random(15)
+    # Numbers and words are made up; the word after the number never repeats.
+    texts = [f"his account phone +49 30 {rng.randrange(10**6, 10**7)} next{i}" for i in range(60)]
+    texts += ["her account phone 030-5551234 then" + "x" * 90, "the parcel of 20051234 grams", "a phone " + "-" * 300 + " 20054321 pieces"]
+    spans = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in personal_data.find(make_docs(texts)).collect()}
+    assert spans[60] == [(4, 18)] and spans[61] == spans[62] == [] and all(spans[i] == [(3, 18)] for i in range(60))

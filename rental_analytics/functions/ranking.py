@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rental_analytics.session import checkpointed
+
 #: Sub-buckets per doubling of the magnitude in ``log_bucket``.
 LOG_BUCKET_RESOLUTION = 16
 #: Bucket index given to NULL keys, below every real bucket.
@@ -89,6 +91,32 @@ def running_total_before(
     return joined.withColumn(out, F.col(offset) + F.col(inside)).drop(offset, inside, level)
 
 
+def number_rows(df: DataFrame, order: Sequence[str | Column], group_cols: Sequence[str] = (), out: str = "position") -> DataFrame:
+    """Add ``out``: each row's place, from 1, in its group by ``order`` (unique
+    in a group; ascending names put NULL first).
+
+    Equals ``row_number()``, but the sort is spread over ranges of the whole
+    order, so that neither a group nor rows equal in the first columns end up in
+    one task.  Rows count within their range, to which the rows of all earlier
+    ranges are added.
+    """
+    group_cols = list(group_cols)
+    # The id holds the range in its upper bits and the row's place in it in the
+    # lower 33.  It is stored, because a second sort could draw other ranges.
+    placed = checkpointed(df.orderBy(*group_cols, *order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = ranges.select("_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    # One offset per task of the sort, hence the broadcast.
+    place = F.col("_offset") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    numbered = placed.join(F.broadcast(offsets), "_range").withColumn(out, place).drop("_range", "_id", "_offset")
+    if not group_cols:
+        return numbered
+    firsts = numbered.groupBy(*group_cols).agg(F.min(out).alias("_first"))
+    return _null_safe_join(numbered, firsts, group_cols).withColumn(out, F.col(out) - F.col("_first") + 1).drop("_first")
+
+
 def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], sums: dict[str, str]) -> DataFrame:
     """Add the columns named by ``sums`` (name: summed column): sums over the
     group's rows up to and including this one.

@@ -13,8 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rental_analytics.functions.dates import floor_div, wall_micros
-from rental_analytics.functions.ranking import running_total_before
+from rental_analytics.functions.ranking import number_rows
 from rental_analytics.model import (
     COLUMN_DEFAULTS,
     FOREIGN_KEYS,
@@ -165,27 +164,11 @@ def check_domains_job(spark: SparkSession, path: str) -> DataFrame:
 # Ids, defaults, updates, cascades and deletes.
 
 
-def _minutes(c: Column) -> Column:
-    return floor_div(wall_micros(c), 60_000_000)
-
-
-def assign_ids(
-    new: DataFrame,
-    start_after: Column,
-    order_cols: Sequence[str],
-    id_col: str = "new_id",
-    buckets: Sequence[Callable[[Column], Column]] = (_minutes, lambda m: floor_div(m, 1440)),
-) -> DataFrame:
+def assign_ids(new: DataFrame, start_after: Column, order_cols: Sequence[str], id_col: str = "new_id") -> DataFrame:
     """Give ``new`` rows consecutive ids start_after + 1, + 2, ... in the order
-    of ``order_cols`` (which must be unique).
-
-    The running count comes from ordered ``buckets`` of the first order column:
-    minutes, then days, of a timestamp, so that no window holds more than one
-    minute's rows, or ID_BUCKETS for a whole number."""
-    counted = running_total_before(new.withColumn("_one", F.lit(1)), list(order_cols), "_one", (), buckets, out="_before")
-    return counted.withColumn(id_col, start_after.cast("long") + F.lit(1) + F.col("_before").cast("long")).drop(
-        "_one", "_before"
-    )
+    of ``order_cols`` (which must be unique)."""
+    numbered = number_rows(new, order_cols, out="_place")
+    return numbered.withColumn(id_col, start_after.cast("long") + F.col("_place")).drop("_place")
 
 
 def apply_defaults(df: DataFrame, table: str, now, keep: Sequence[str] = ()) -> DataFrame:

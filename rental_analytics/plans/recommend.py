@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rental_analytics.functions.ranking import number_rows
 from rental_analytics.operators.topk import top_k_per_group
 from rental_analytics.plans.lifecycle import category_rental_counts
 from rental_analytics.plans.relations import copies, rentals
@@ -90,8 +91,7 @@ def category_sequences(t: Tables) -> DataFrame:
     """Films of each category that someone rented, numbered by popularity
     descending then film_id: the order every customer sees them in."""
     popular = film_popularity(t).filter(F.col("film_id").isNotNull())
-    w = Window.partitionBy("category_id").orderBy(F.col("film_rentals").desc(), F.col("film_id"))
-    return catalogue(t).join(popular, "film_id").withColumn("position", F.row_number().over(w))
+    return number_rows(catalogue(t).join(popular, "film_id"), [F.col("film_rentals").desc(), F.col("film_id")], ["category_id"])
 
 
 def recommendation_candidates(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rental_analytics.functions.ranking import ID_BUCKETS
 from rental_analytics.model import SCHEMAS
 from rental_analytics.plans.maintenance import apply_defaults, assign_ids, domain_rules
 from rental_analytics.session import checkpointed
@@ -33,7 +32,7 @@ def ingest_signups(signups: DataFrame, address: DataFrame, table: str, quarantin
     schema = SCHEMAS["patron"]
     last_id = read_appended(spark, table, schema).select(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     valid = judged.filter(F.size("problems") == 0).drop("problems")
-    numbered = assign_ids(valid, last_id, ["source_id"], "customer_id", ID_BUCKETS)
+    numbered = assign_ids(valid, last_id, ["source_id"], "customer_id")
     # The ids are fixed before the table that they continue from grows.
     accepted = checkpointed(apply_defaults(numbered, "patron", now, keep=["source_id"]))
     insert_into(accepted, table, schema, ["customer_id"])

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rental_analytics.functions.ranking import percent_rank_by_histogram, running_total_before, tier_letter, value_tiers
+from rental_analytics.functions.ranking import number_rows, percent_rank_by_histogram, running_total_before, tier_letter, value_tiers
 
 
 def _values(seed, n=400):
@@ -75,3 +75,14 @@ def test_null_revenue_is_lowest_tier(spark):
 def test_tier_cuts(spark):
     df = spark.createDataFrame([(0.95,), (0.9,), (0.85,), (0.6,), (0.45,), (0.2,), (0.19,)], "pr double")
     assert [r[0] for r in df.select(tier_letter(F.col("pr"))).collect()] == list("AABCDEF")
+
+
+def test_numbered_rows_match_row_number(spark):
+    # Two thirds of the rows share one group and value, as a bulk load does.
+    rows = [(i, "busy" if i % 3 else random.Random(i).choice(["a", None]), 7 if i % 3 else i % 11 or None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, g string, v long").repartition(7)
+    for group, order in [(["g"], [F.col("v").desc(), F.col("id")]), ([], ["v", "id"])]:
+        w = Window.partitionBy(*group).orderBy(*order)
+        want = {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
+        assert {r.id: r.position for r in number_rows(df, order, group).collect()} == want
+    assert number_rows(df.filter("id < 0"), ["id"], ["g"]).count() == 0

@@ -163,10 +163,10 @@ def film_recommendations(t: Tables, k: int = RECOMMENDATIONS) -> DataFrame:
     )
 
 
-def write_recommendations(df: DataFrame, table: str, overwrite: bool = False) -> DataFrame:
-    """Store the recommendations only when the table is absent (``overwrite``
-    rebuilds it); returns the table as stored."""
-    return create_table_as(df, table, overwrite=overwrite)
+def write_recommendations(df: DataFrame, table: str) -> DataFrame:
+    """Store the recommendations only when the table is absent; returns the
+    table as stored."""
+    return create_table_as(df, table)
 
 
 def film_recommendations_job(spark: SparkSession, path: str) -> DataFrame:

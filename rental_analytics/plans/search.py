@@ -24,7 +24,7 @@ def _bucket(word: str):
 
 
 def write_film_index(film: DataFrame, folder: str) -> None:
-    """Store the films' words under ``folder``: ``words`` has an entry for each
+    """Store the films' words under ``folder``, which must not hold an index yet: ``words`` has an entry for each
     film and different word, with the word's weight; ``films`` the titles.
 
     A word's part of the score depends on its film and the collection only, so
@@ -32,8 +32,8 @@ def write_film_index(film: DataFrame, folder: str) -> None:
     """
     spark = film.sparkSession
     counts = search_tokens(film).select("film_id", F.col("token").alias("word"), F.size("positions").alias("times"))
-    counts.write.mode("overwrite").parquet(f"{folder}/counts")
-    film.select("film_id", "title").write.mode("overwrite").parquet(f"{folder}/films")
+    counts.write.parquet(f"{folder}/counts")
+    film.select("film_id", "title").write.parquet(f"{folder}/films")
     counts = spark.read.parquet(f"{folder}/counts")
     n_films = spark.read.parquet(f"{folder}/films").count()
     lengths = counts.groupBy("film_id").agg(F.sum("times").alias("length"))
@@ -44,7 +44,7 @@ def write_film_index(film: DataFrame, folder: str) -> None:
     weighted = counts.join(lengths, "film_id").join(holders, "word").select(
         "word", "film_id", (rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + damping)).alias("weight"), _bucket("word").alias("bucket")
     )
-    weighted.repartition("bucket").sortWithinPartitions("bucket", "word").write.mode("overwrite").partitionBy("bucket").parquet(f"{folder}/words")
+    weighted.repartition("bucket").sortWithinPartitions("bucket", "word").write.partitionBy("bucket").parquet(f"{folder}/words")
 
 
 def search_films(searches: DataFrame, folder: str, k: int = 10) -> DataFrame:

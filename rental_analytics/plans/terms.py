@@ -21,7 +21,8 @@ BEGINNING = "0001-01-01 00:00:00"
 
 def write_film_terms(versions: DataFrame, path: str) -> DataFrame:
     """Store ``versions`` (``film_id``, ``valid_from``, ``rental_rate``,
-    ``rental_duration``) with the moment each one ends, and return them as stored.
+    ``rental_duration``) with the moment each one ends, at a new ``path`` and
+    return them as stored.
 
     A version ends when the film's next one starts; the last one has no end
     (NULL).  A NULL ``valid_from`` means from the beginning.
@@ -29,7 +30,7 @@ def write_film_terms(versions: DataFrame, path: str) -> DataFrame:
     start = F.coalesce("valid_from", F.lit(BEGINNING).cast("timestamp_ntz"))
     following = F.lead("valid_from").over(Window.partitionBy("film_id").orderBy("valid_from"))
     dated = versions.withColumn("valid_from", start).withColumn("valid_until", following)
-    dated.select("film_id", "valid_from", "valid_until", "rental_rate", "rental_duration").write.mode("overwrite").parquet(path)
+    dated.select("film_id", "valid_from", "valid_until", "rental_rate", "rental_duration").write.parquet(path)
     return versions.sparkSession.read.parquet(path)
 
 

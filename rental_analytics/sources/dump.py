@@ -69,8 +69,8 @@ def dump_lines(df: DataFrame) -> DataFrame:
 
 
 def write_dump(df: DataFrame, path: str) -> None:
-    """Export ``df`` as dump files under ``path`` (one file per partition)."""
-    dump_lines(df).write.mode("overwrite").option("lineSep", LINE_END).text(path)
+    """Export ``df`` as dump files under a new ``path`` (one file per partition)."""
+    dump_lines(df).write.option("lineSep", LINE_END).text(path)
 
 
 def _parse_field(raw: Column, dtype: T.DataType) -> Column:

@@ -45,14 +45,14 @@ def payment_problems(t: Tables, payment: DataFrame | None = None) -> DataFrame:
 
 
 def ingest_payments(t: Tables, target: str) -> tuple[DataFrame, DataFrame]:
-    """Load payments once per payment_id into ``target``: good rows under
+    """Load payments once per payment_id into a new ``target``: good rows under
     ``status=clean``, rows breaking a rule under ``status=quarantine`` with
     their problems.  One pass writes both.  Returns (clean, quarantine) as
     stored."""
     checked = payment_problems(t).withColumn(
         "status", F.when(F.size("problems") == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
     )
-    checked.write.mode("overwrite").partitionBy("status").parquet(target)
+    checked.write.partitionBy("status").parquet(target)
     spark = t.spark
     stored = spark.read.schema(checked.schema).parquet(target)
     clean = stored.filter(F.col("status") == CLEAN).select(

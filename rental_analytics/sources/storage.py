@@ -3,7 +3,7 @@
 Parquet folders have no transactions, so three layouts are used:
 
 * ``create_table_as``: one folder, written only when absent (``ignore``
-  mode), so a rerun does nothing; ``overwrite=True`` rebuilds it.
+  mode), so a rerun does nothing.
 * Snapshot tables: a folder of complete versions ``v000001``, ``v000002``...
   Each refresh writes the whole table as a new version and readers take the
   newest version that finished (Spark's committer writes ``_SUCCESS`` last),
@@ -78,13 +78,12 @@ def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def create_table_as(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+def create_table_as(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` at ``path`` unless a table is already there.
 
-    Returns the table as stored afterwards.  With ``overwrite`` the table is
-    rebuilt from ``df``.
+    Returns the table as stored afterwards.
     """
-    df.write.mode("overwrite" if overwrite else "ignore").parquet(path)
+    df.write.mode("ignore").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -42,7 +42,6 @@ def test_create_table_as_skips_an_existing_table(spark, scratch):
     other = spark.createDataFrame([(3, 4)], "a long, b long")
     create_table_as(first, f"{scratch}/t")
     assert create_table_as(other, f"{scratch}/t").collect() == first.collect()
-    assert create_table_as(other, f"{scratch}/t", overwrite=True).collect() == other.collect()
 
 
 def test_snapshots_ignore_unfinished_versions(spark, scratch):

@@ -1,16 +1,15 @@
 """Per-customer activity measures over an event table.
 
-All of them are aggregates, never windows over a customer's rows: one
-customer (a walk-in counter account, say) may own a large share of all
-events, and an aggregate is combined on the map side while a window would
-sort that customer's rows in one task.  The usual shape is two aggregates:
-first per (customer, moment), which spreads a hot customer over many keys,
-then per customer.
+None of them brings all rows of a customer together: one customer (a walk-in
+counter account, say) may own a large share of all events, which a window
+over the customer would sort in one task.  The usual shape is two aggregates:
+first per (customer, moment) or (customer, day), which spreads a hot customer
+over many keys, then per customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rental_analytics.functions.dates import floor_div, micros_between
@@ -18,21 +17,19 @@ from rental_analytics.functions.dates import floor_div, micros_between
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _sorted_items(items: Column) -> Column:
+def sorted_items(items: Column) -> Column:
     """Unwrap an array of one-field structs and sort it, NULLs last."""
     return F.array_sort(F.transform(items, lambda s: s["item"]))
 
 
-def moments(df: DataFrame, key: str, ts: str, item: str | None = None, amount: str | None = None) -> DataFrame:
-    """One row per (key, ts): the items seen at that moment and the amount.
+def moments(df: DataFrame, key: str, ts: str, item: str | None = None) -> DataFrame:
+    """One row per (key, ts): the items seen at that moment.
 
     Items are wrapped in structs so NULL items are kept.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if item is not None:
         aggs.append(F.collect_list(F.struct(F.col(item).alias("item"))).alias("_items"))
-    if amount is not None:
-        aggs.append(F.sum(amount).alias("_amount"))
     return df.groupBy(key, ts).agg(*aggs)
 
 
@@ -81,8 +78,8 @@ def edge_items(df: DataFrame, key: str, ts: str, item: str) -> DataFrame:
     """
     per_moment = moments(df.select(key, ts, item), key, ts, item=item)
     return per_moment.groupBy(key).agg(
-        _sorted_items(F.min_by("_items", ts)).alias("first_items"),
-        _sorted_items(F.max_by("_items", ts)).alias("last_items"),
+        sorted_items(F.min_by("_items", ts)).alias("first_items"),
+        sorted_items(F.max_by("_items", ts)).alias("last_items"),
     )
 
 
@@ -124,27 +121,42 @@ def activity_profile(
 ) -> DataFrame:
     """All per-key measures of the lifecycle in one pass over the detail rows.
 
+    Rows are moved twice: to their key's day, where moments are told apart, and
+    as one row a day to their key, so that even a key with a large share of all
+    rows brings no more rows there than it has days.
+
     Columns: key, first_ts, last_ts, moments, first_items, last_items,
     lifetime (decimal), early (decimal), avg_seconds, avg_days.
     """
-    per_moment = moments(detail.select(key, ts, item, amount), key, ts, item=item, amount=amount)
-    per_key = per_moment.groupBy(key).agg(
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        F.count(F.lit(1)).alias("moments"),
-        _sorted_items(F.min_by("_items", ts)).alias("first_items"),
-        _sorted_items(F.max_by("_items", ts)).alias("last_items"),
-        F.sum("_amount").cast("decimal(18,2)").alias("lifetime"),
+    by_day = detail.select(key, ts, item, amount).withColumn("_day", F.to_date(ts)).repartition(key, "_day")
+    daily = (
+        by_day.groupBy(key, "_day", ts)
+        .agg(F.collect_list(F.struct(F.col(item).alias("item"))).alias("_items"), F.sum(amount).alias("_amount"))
+        .groupBy(key, "_day")
+        .agg(
+            F.min(ts).alias("_first"),
+            F.max(ts).alias("_last"),
+            F.count(F.lit(1)).alias("_moments"),
+            F.min_by("_items", ts).alias("_first_items"),
+            # Most days have one moment, whose items need not be sent twice.
+            F.when(F.max(ts) > F.min(ts), F.max_by("_items", ts)).alias("_last_items"),
+            F.sum("_amount").alias("_amount"),
+        )
     )
-    daily = per_moment.groupBy(key, F.to_date(ts).alias("_day")).agg(F.sum("_amount").alias("_amount"))
-    early = (
-        daily.join(per_key.select(key, F.to_date("first_ts").alias("_d0")), key)
-        .filter(F.col("_day") < F.date_add("_d0", days))
-        .groupBy(key)
-        .agg(F.sum("_amount").cast("decimal(18,2)").alias("early"))
+    start = F.min("_day").over(Window.partitionBy(key))
+    # Rows without a key have no first date of their own.
+    is_early = F.col(key).isNotNull() & (F.col("_day") < F.date_add("_d0", days))
+    per_key = daily.withColumn("_d0", start).groupBy(key).agg(
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
+        F.sum("_moments").alias("moments"),
+        sorted_items(F.min_by("_first_items", "_first")).alias("first_items"),
+        sorted_items(F.max_by(F.coalesce("_last_items", "_first_items"), "_last")).alias("last_items"),
+        F.sum("_amount").cast("decimal(18,2)").alias("lifetime"),
+        F.sum(F.when(is_early, F.col("_amount"))).cast("decimal(18,2)").alias("early"),
     )
     seconds, whole_days = _gap_columns("first_ts", "last_ts", "moments")
-    return per_key.join(early, key, "left").select(
+    return per_key.select(
         key, "first_ts", "last_ts", "moments", "first_items", "last_items", "lifetime", "early",
         seconds.alias("avg_seconds"), whole_days.alias("avg_days"),
     )

@@ -14,20 +14,22 @@ onto the customer table need only that table's own shuffle:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA, LIFECYCLE_SCHEMA
 from rental_analytics.operators import activity
 from rental_analytics.operators.topk import top_n_labels
-from rental_analytics.plans.relations import copies, payments, rental_detail, rentals
+from rental_analytics.plans.relations import copies, payments, rental_detail, rental_payments, rentals
 from rental_analytics.session import checkpointed, work_path
-from rental_analytics.sources.storage import insert_into
+from rental_analytics.sources.storage import create_table_as, insert_into
 from rental_analytics.sources.tables import Tables, load_tables
 
 #: Days counted as a customer's early period, day 0 being the first rental date.
 EARLY_DAYS = 30
+#: What the lifecycle reads of a rental.
+LIFECYCLE_RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id")
 #: Number of favourite actors and categories kept per customer.
 TOP_FAVOURITES = 3
 
@@ -35,11 +37,14 @@ TOP_FAVOURITES = 3
 def film_rental_counts(t: Tables, rental: DataFrame | None = None) -> DataFrame:
     """Rentals per (customer, film) of current rentals; film_id is NULL when
     the copy or its film is missing.  Counted per copy first, so the copy
-    join sees one row per (customer, copy)."""
+    join sees one row per (customer, copy).
+
+    A customer's counts are then kept together, no more than there are copies,
+    so that what callers work out per customer needs no further shuffle."""
     rental = rental if rental is not None else rentals(t, ["rental_id", "customer_id", "inventory_id"])
     per_copy = rental.groupBy("customer_id", "inventory_id").agg(F.count(F.lit(1)).alias("rentals"))
     with_film = per_copy.join(copies(t).select("inventory_id", "film_id"), "inventory_id", "left")
-    return with_film.groupBy("customer_id", "film_id").agg(F.sum("rentals").alias("rentals"))
+    return with_film.repartition("customer_id").groupBy("customer_id", "film_id").agg(F.sum("rentals").alias("rentals"))
 
 
 def actor_rental_counts(t: Tables, rental: DataFrame | None = None) -> DataFrame:
@@ -74,17 +79,36 @@ def favourite_categories(t: Tables, n: int = TOP_FAVOURITES, rental: DataFrame |
     )
 
 
+def with_titles(t: Tables, profile: DataFrame) -> DataFrame:
+    """The profile with titles instead of copies in ``first_items`` and
+    ``last_items``: NULL for a missing copy or film, sorted, NULLs last."""
+    sides = ["first_items", "last_items"]
+
+    def marked(side: str) -> Column:
+        return F.transform(side, lambda copy: F.struct(F.lit(side).alias("side"), copy.alias("inventory_id")))
+
+    items = profile.select("customer_id", F.explode(F.concat(*map(marked, sides))).alias("i")).select("customer_id", "i.*")
+    named = items.join(copies(t).select("inventory_id", "title"), "inventory_id", "left")
+    item = F.struct(F.col("title").alias("item"))
+    titles = named.groupBy("customer_id").agg(
+        *[activity.sorted_items(F.collect_list(F.when(F.col("side") == side, item))).alias(side) for side in sides]
+    )
+    return profile.drop(*sides).join(titles, "customer_id", "left")
+
+
 def lifecycle_features(t: Tables, rental: DataFrame | None = None, days: int = EARLY_DAYS, top_n: int = TOP_FAVOURITES):
     """Per rental customer id: the activity profile and both favourites lists.
 
     ``rental`` restricts the work to some current rentals (for instance the
     whole history of changed customers)."""
-    # One reduction of the feed serves the detail and both favourites lists,
-    # so its shuffle is computed once and reused.
     if rental is None:
-        rental = rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id"])
-    detail = rental_detail(t, rental.select("rental_id", "rental_date", "inventory_id", "customer_id"))
-    profile = activity.activity_profile(detail, days=days)
+        rental = rentals(t, LIFECYCLE_RENTAL_COLUMNS)
+    # Only a customer's first and last titles are wanted, so copies get their
+    # titles after the reduction.
+    detail = rental_payments(t, rental.select(*LIFECYCLE_RENTAL_COLUMNS))
+    profile = activity.activity_profile(detail, ts="rental_date", item="inventory_id", amount="amount", days=days)
+    # The titles and the tier ranking read the profile several times; write it once.
+    profile = with_titles(t, create_table_as(profile, work_path(t.spark, "activity_profile")))
     fav_rental = rental.select("rental_id", "customer_id", "inventory_id")
     return profile, favourite_actors(t, top_n, fav_rental), favourite_categories(t, top_n, fav_rental)
 

@@ -75,6 +75,13 @@ def rental_films(t: Tables, rental: DataFrame) -> DataFrame:
     return rental.join(copies(t).select("inventory_id", "film_id", "title"), "inventory_id", "left")
 
 
+def rental_payments(t: Tables, rental: DataFrame, payment: DataFrame | None = None) -> DataFrame:
+    """Each of the ``rental`` rows once per payment, or once with a NULL
+    payment_id and amount.  Payments of other rentals drop out."""
+    payment = payment if payment is not None else payments(t, ["rental_id", "payment_id", "amount"])
+    return rental.join(payment.select("rental_id", "payment_id", "amount"), "rental_id", "left")
+
+
 def rental_detail(t: Tables, rental: DataFrame | None = None, payment: DataFrame | None = None) -> DataFrame:
     """Each current rental once per payment, or once with NULL revenue.
 
@@ -83,9 +90,7 @@ def rental_detail(t: Tables, rental: DataFrame | None = None, payment: DataFrame
     rental_id, so only the reduced payments are shuffled for the join.
     """
     rental = rental if rental is not None else rentals(t, ["rental_id", "rental_date", "inventory_id", "customer_id"])
-    payment = payment if payment is not None else payments(t, ["rental_id", "payment_id", "amount"])
-    with_pay = rental.join(payment.select("rental_id", "payment_id", "amount"), "rental_id", "left")
-    return rental_films(t, with_pay).select(
+    return rental_films(t, rental_payments(t, rental, payment)).select(
         "customer_id",
         "rental_id",
         "payment_id",

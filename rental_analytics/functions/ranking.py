@@ -122,15 +122,19 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[
     group's rows up to and including this one.
 
     ``order_cols`` are unique in a group and start with a timestamp; no key is
-    NULL.  One window covers a group's rows of one day, the other its days.
+    NULL.  One window covers a group's rows of one day, the other its days.  The
+    last row of a day has the day's sums, so the rows are shuffled once, and no
+    task keeps a table of days in memory beside them.
     """
     keys = [*group_cols, "_day"]
-    tagged = df.withColumn("_day", F.to_date(order_cols[0]))
-    days = tagged.groupBy(*keys).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
-    earlier = Window.partitionBy(*group_cols).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select(*keys, *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in sums])
-    so_far = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    # The join below drops NULL keys; without them here too, it could not share the shuffle.
+    tagged = df.withColumn("_day", F.to_date(order_cols[0])).dropna(subset=keys)
+    within = Window.partitionBy(*keys).orderBy(*order_cols)
+    so_far = within.rowsBetween(Window.unboundedPreceding, 0)
     inside = tagged.withColumns({name: F.sum(c).over(so_far) for name, c in sums.items()})
+    days = inside.withColumn("_more", F.lead(F.lit(True)).over(within)).filter(F.col("_more").isNull())
+    earlier = Window.partitionBy(*group_cols).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = days.select(*keys, *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in sums])
     joined = inside.join(offsets, keys).withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums})
     return joined.drop("_day", *[f"_{name}" for name in sums])
 

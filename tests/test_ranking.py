@@ -6,7 +6,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rental_analytics.functions.ranking import number_rows, percent_rank_by_histogram, running_total_before, tier_letter, value_tiers
+from rental_analytics.functions.ranking import (
+    number_rows, percent_rank_by_histogram, running_sums, running_total_before, tier_letter, value_tiers,
+)
 
 
 def _values(seed, n=400):
@@ -86,3 +88,15 @@ def test_numbered_rows_match_row_number(spark):
         want = {r.id: r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
         assert {r.id: r.position for r in number_rows(df, order, group).collect()} == want
     assert number_rows(df.filter("id < 0"), ["id"], ["g"]).count() == 0
+
+
+def test_running_sums_shuffle_the_rows_once(spark):
+    rows = spark.range(200).select(
+        (F.col("id") % 2).alias("g"), F.timestamp_micros(F.col("id") * 7_200_000_000).alias("at"), F.lit(1).cast("long").alias("n")
+    )
+    summed = running_sums(rows, ["g"], ["at"], {"so_far": "n"})
+    found = sorted((r.g, r.so_far) for r in summed.collect())
+    assert found == [(g, n) for g in (0, 1) for n in range(1, 101)]
+    plan = summed._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    assert "HashAggregate" not in plan

@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from rental_analytics.functions.ranking import value_tiers
 from rental_analytics.model import LIFECYCLE_INCREMENTAL_SCHEMA
-from rental_analytics.plans.lifecycle import assemble, customer_lifecycle, lifecycle_features
+from rental_analytics.plans.lifecycle import LIFECYCLE_RENTAL_COLUMNS, assemble, customer_lifecycle, lifecycle_features
 from rental_analytics.plans.relations import payments, rentals, rentals_where
-from rental_analytics.session import checkpointed
+from rental_analytics.session import checkpointed, work_path
 from rental_analytics.sources.changelog import new_rows
-from rental_analytics.sources.storage import read_snapshot, version_name, versions, write_snapshot
+from rental_analytics.sources.storage import create_table_as, read_snapshot, version_name, versions, write_snapshot
 from rental_analytics.sources.tables import Tables
 
 KEY = "customer_id"
@@ -297,12 +297,14 @@ def lifecycle_incremental_full(t: Tables) -> DataFrame:
 
 
 def tables_before(t: Tables, cutoff) -> Tables:
-    """The bundle as it stood before ``cutoff``: current rentals dated before
-    it and the payments of those rentals."""
+    """The bundle as a lifecycle build would have found it before ``cutoff``:
+    current rentals dated before it, with the columns that the build reads,
+    written once for its several uses.  Payments count through their rental,
+    so those of later rentals have no effect and are left in."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
-    earlier = rentals(t).filter(F.col("rental_date") < cut)
-    paid = t.payment.join(earlier.select("rental_id"), "rental_id", "left_semi")
-    return t.replace(current_rental=earlier, rental=earlier, payment=paid)
+    earlier = rentals(t, LIFECYCLE_RENTAL_COLUMNS).filter(F.col("rental_date") < cut)
+    earlier = create_table_as(earlier, work_path(t.spark, "earlier_rentals"))
+    return t.replace(current_rental=earlier, rental=earlier)
 
 
 def changed_customers_by_arrival_job(spark: SparkSession, path: str, loaded_until) -> DataFrame:

@@ -129,3 +129,10 @@ def test_new_files_alone_bring_the_table_up_to_date(spark, scratch):
     t = t.reopened().replace(patron=spark.read.parquet(f"{scratch}/patron"))
     assert_same_rows(spark_rows(inc.refresh_from_feeds(t, table)), full())
     assert versions(spark, table) == [1, 2, 3]
+
+
+def test_earlier_rentals_are_reduced_once(spark, small):
+    t, _ = small
+    earlier = inc.tables_before(t, "2005-06-01 00:00:00")
+    assert not [f for f in earlier.rental.inputFiles() if "/rental.parquet" in f]
+    assert earlier.rental.count() == inc.rentals(t).filter("rental_date < '2005-06-01'").count()

@@ -134,18 +134,18 @@ def replace_rows(previous: DataFrame, rebuilt: DataFrame, key: str = KEY) -> Dat
 
 
 def changed_history(t: Tables, changed: DataFrame) -> DataFrame:
-    """All current rentals of the changed customers.
+    """All current rentals of the changed customers, written once for the
+    several relations built from them.
 
     Only the versions of rentals that name a changed customer are reduced,
     not the whole feed; a rental whose current version names a changed
     customer is among them."""
-    cols = ["rental_id", "rental_date", "inventory_id", "customer_id"]
     ids = changed.select(KEY).distinct()
-    if t.overrides.get("current_rental") is not None:
-        return rentals(t, cols).join(ids, KEY, "left_semi")
-    touched = t.rental.join(ids, KEY, "left_semi").select("rental_id").distinct()
-    versions = t.rental.join(touched, "rental_id", "left_semi")
-    return rentals(t.replace(rental=versions), cols).join(ids, KEY, "left_semi")
+    if t.overrides.get("current_rental") is None:
+        touched = t.rental.join(ids, KEY, "left_semi").select("rental_id").distinct()
+        t = t.replace(rental=t.rental.join(touched, "rental_id", "left_semi"))
+    history = rentals(t, LIFECYCLE_RENTAL_COLUMNS).join(ids, KEY, "left_semi")
+    return create_table_as(history, work_path(t.spark, "changed_history"))
 
 
 def rebuild_customers(t: Tables, changed: DataFrame, tier_among_changed: bool = True):
@@ -155,6 +155,8 @@ def rebuild_customers(t: Tables, changed: DataFrame, tier_among_changed: bool =
     Returns (rows, profile): the lifecycle rows, tiered among the changed
     customers with early revenue when ``tier_among_changed``, and the raw
     profile of every changed id (customer row or not)."""
+    # The changed ids feed several joins; write them once.
+    changed = checkpointed(changed.select(KEY))
     profile, actors, categories = lifecycle_features(t, changed_history(t, changed))
     if tier_among_changed:
         tiered = value_tiers(profile, "early").drop("pr")

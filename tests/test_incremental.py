@@ -131,6 +131,14 @@ def test_new_files_alone_bring_the_table_up_to_date(spark, scratch):
     assert versions(spark, table) == [1, 2, 3]
 
 
+def test_rebuilt_rows_read_the_feeds_once(spark, small):
+    t, _ = small
+    changed = t.rental.filter("customer_id < 20").select("customer_id").distinct()
+    rows, profile = inc.rebuild_customers(t, changed)
+    for frame in (rows, profile):
+        assert not [f for f in frame.inputFiles() if "/rental.parquet" in f or "/payment.parquet" in f]
+
+
 def test_earlier_rentals_are_reduced_once(spark, small):
     t, _ = small
     earlier = inc.tables_before(t, "2005-06-01 00:00:00")

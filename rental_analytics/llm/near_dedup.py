@@ -8,9 +8,9 @@ candidates; a link needs a Jaccard similarity of whole shingle sets.
 
 Groups may hold a large part of all documents, so candidates are not paired off
 at once: equal sets are one node; texts too many of whose shingles occur nowhere
-else cannot have a partner and leave; the others are first compared with the
-most typical text of their key, and only texts still in different components
-after that are compared with each other.
+else cannot have a partner and leave; the others are first compared with a
+typical text, the hub of their key.  Of the texts still in different components
+after that, only those are compared that differ from their hub in the same way.
 """
 
 from __future__ import annotations
@@ -97,13 +97,10 @@ def components(links: DataFrame) -> DataFrame:
         edges = stored(downward.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole sets are similar enough."""
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) with ``set_a`` and ``set_b``, their whole sets."""
     side = lambda c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - common
-    return joined.filter(100 * common >= similarity * either).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
 def _typical(sets: DataFrame, similarity: int) -> DataFrame:
@@ -115,6 +112,48 @@ def _typical(sets: DataFrame, similarity: int) -> DataFrame:
     return counted.filter(f"100 * (n - own) >= {similarity} * n").select("doc_id", "n", "own")
 
 
+def _hub_pairs(keys: DataFrame, alive: DataFrame) -> DataFrame:
+    """Each text (``b``) with the hubs (``a``) of its keys.
+
+    A key's hub is the most typical text that shares a key with one of its texts,
+    so that a group of similar texts has few hubs, however many keys it has."""
+    typical = F.struct((F.col("own") / F.col("n")).alias("share"), F.col("doc_id").alias("a"))
+    hubs = keys.join(alive, "doc_id").groupBy("key").agg(F.min(typical).alias("hub"))
+    best = keys.join(hubs, "key").groupBy("doc_id").agg(F.min("hub").alias("hub"))
+    hubs = keys.join(best, "doc_id").groupBy("key").agg(F.min("hub")["a"].alias("a"))
+    return keys.join(hubs, "key").filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
+
+
+def _apart(compared: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs that may be similar among texts of one hub but different ``root``.
+
+    Let a text lack m of its hub's h shingles and have d others.  It is similar to
+    the hub if its ``distance``, 100 m + similarity d, is at most ``slack``,
+    (100 - similarity) h.  Two texts that agree in s of these differences are
+    similar if (100 + similarity) s is at least both distances less the slack.
+    Only one of them can be near the hub, so they agree in a large part of the
+    differences of either, and in one of the rarest of these if differences are
+    taken in a fixed order, rarest first.
+    """
+    roots = compared.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    pairs = _with_sets(compared.join(roots, "a", "left_semi"), sets)
+    unlike = F.concat(F.array_except("set_a", "set_b"), F.array_except("set_b", "set_a"))
+    text = ["a", "b", "distance", "slack", "root"]
+    each = stored(pairs.select(*text, F.explode(unlike).alias("h")), "differences")
+    held = each.groupBy("a", "h").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    ordered = each.join(held.filter("low < high"), ["a", "h"]).groupBy(text).agg(F.array_sort(F.collect_list(F.struct("n", "h"))).alias("all"))
+    # ``most`` is what a text can agree in if this difference is the first it shares.
+    weight = 100 + similarity
+    ranked = ordered.select(*text, F.size("all").alias("size"), F.posexplode("all").alias("i", "item"))
+    ranked = ranked.select(*text, F.col("item.h").alias("h"), (weight * (F.col("size") - F.col("i"))).alias("most"))
+    ranked = stored(ranked.filter("most > distance - if(distance > slack, slack, 0)"), "rare-differences")
+    x, y = ranked.filter("distance > slack").alias("x"), ranked.filter("most > distance").alias("y")
+    once = "(y.distance <= y.slack OR x.b < y.b)"
+    fits = f"x.root <> y.root AND {once} AND least(x.most, y.most) >= x.distance + y.distance - x.slack"
+    found = x.join(y, (F.col("x.a") == F.col("y.a")) & (F.col("x.h") == F.col("y.h")) & F.expr(fits))
+    return found.select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b")).distinct()
+
+
 def duplicate_links(docs: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """Links that connect the similar texts among ``nodes`` (signatures of
     distinct shingle sets); ``docs`` has their texts."""
@@ -124,7 +163,7 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame, similarity: int) -> DataF
     bands = stored(bands.join(shared, ["i", "v"], "left_semi"), "shared-bands")
     left = bands.filter(f"i < {n_bands}").select("doc_id", F.col("i").alias("l"), F.col("v").alias("u"))
     right = bands.filter(f"i >= {n_bands}").select("doc_id", F.col("i").alias("r"), "v")
-    keys = left.join(right, "doc_id").select("doc_id", "l", "r", F.xxhash64("l", "u", "r", "v").alias("key"))
+    keys = left.join(right, "doc_id").select("doc_id", F.xxhash64("l", "u", "r", "v").alias("key"))
     common = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     keys = stored(keys.join(common, "key", "left_semi"), "candidate-keys")
 
@@ -132,28 +171,19 @@ def duplicate_links(docs: DataFrame, nodes: DataFrame, similarity: int) -> DataF
     sets = sets.dropDuplicates(["doc_id"])
     alive = stored(_typical(sets, similarity), "typical")
     sets = sets.join(alive, "doc_id", "left_semi")
-    keys = keys.join(alive, "doc_id")
-    hubs = keys.groupBy("key").agg(F.min(F.struct(F.col("own") / F.col("n"), "doc_id"))["doc_id"].alias("a"))
-    first = keys.join(hubs, "key").filter("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(first, sets, similarity), "hub-links")
+    keys = keys.join(alive, "doc_id", "left_semi")
+
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    distance = 100 * (F.size("set_a") - both) + similarity * (F.size("set_b") - both)
+    compared = _with_sets(_hub_pairs(keys, alive), sets)
+    compared = stored(compared.select("a", "b", distance.alias("distance"), ((100 - similarity) * F.size("set_a")).alias("slack")), "hub-distances")
+    links = compared.filter("distance <= slack").select("a", "b")
 
     roots = components(links)
-    placed = alive.join(roots, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n", "own", F.coalesce("root", "doc_id").alias("root"))
-    placed = placed.join(nodes.select("doc_id", "bands"), "doc_id")
-    open_keys = keys.select("key", "l", "r", "doc_id").join(placed, "doc_id")
-    mixed = open_keys.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    open_keys = stored(open_keys.join(mixed, "key", "left_semi"), "open-keys")
-    x, y = open_keys.alias("x"), open_keys.alias("y")
-    # A pair is taken at the first LEFT and RIGHT band it shares only.
-    equal = lambda i: F.get("x.bands", F.lit(i)) == F.get("y.bands", F.lit(i))
-    first_shared = lambda low: F.coalesce(*[F.when(equal(i), i) for i in range(low, low + n_bands)])
-    here = (first_shared(0) == F.col("x.l")) & (first_shared(n_bands) == F.col("x.r"))
-    # Shingles of their own are missing from the common part and add to the whole.
-    bound = f"100 * least(x.n - x.own, y.n - y.own) >= {similarity} * greatest(x.n + y.own, y.n + x.own)"
-    fits = f"x.doc_id < y.doc_id AND x.root <> y.root AND {bound}"
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & F.expr(fits) & here)
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-    return links.union(_verified(rest, sets, similarity))
+    compared = compared.join(roots, F.col("b") == F.col("node"), "left").select(*compared.columns, F.coalesce("root", "b").alias("root"))
+    rest = _with_sets(_apart(compared, sets, similarity), sets)
+    either = F.size("set_a") + F.size("set_b") - both
+    return links.union(rest.filter(100 * both >= similarity * either).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

@@ -57,6 +57,24 @@ def test_corpus_keeps_one_of_texts_similar_by_four_fifths(spark, make_docs):
     assert {r.doc_id for r in kept.collect()} == expected
 
 
+def test_copies_too_unlike_to_link_are_not_paired_off(make_docs, monkeypatch):
+    # Made-up copies of one text: changed, left out and added words, some the same in several copies.
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(base)]
+    for i in range(240):
+        copy = list(base)
+        for k in rng.sample(range(150), rng.randrange(3, 7)):
+            copy[k] = rng.choice([f"x{i}-{k}", f"x{i}-{k}", f"w{k} x{i}-{k}", f"y{k}", ""])
+        texts.append(" ".join(copy))
+    pairs, with_sets = [], near_dedup._with_sets
+    monkeypatch.setattr(near_dedup, "_with_sets", lambda links, sets: pairs.append(links.count()) or with_sets(links, sets))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(make_docs(texts), 80).collect()}
+    assert found == brute_components(texts, 80)
+    assert len({root for _, root in found.values()}) > 60
+    assert sum(pairs) < 10 * len(texts)  # of 28920 pairs
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     kept = near_dedup.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == 5  # one row was there twice
